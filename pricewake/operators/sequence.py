@@ -93,3 +93,31 @@ def trailing_aggregate(
     w = Window.partitionBy(*key, "_blk").orderBy(pos).rangeBetween(-(span - 1), 0)
     out = both.withColumns({name: f(w) for name, f in aggregates.items()}).filter(~F.col("_ctx"))
     return out.select(*df.columns, *aggregates.keys())
+
+
+def cumulative_sums(
+    df: DataFrame,
+    key: Sequence[str],
+    pos: str,
+    values: Sequence[str],
+    block_width: int = MICROS_PER_DAY,
+    prefix: str = "cum_",
+) -> DataFrame:
+    """Add ``{prefix}{v}``: the sum of ``v`` over the key's rows with position <= this row's.
+
+    Rows at an equal position are all included. Nulls add nothing; a key
+    with nothing summed yet gets 0.
+    """
+    key = list(key)
+    d = _blocked(df, key, pos, block_width)
+    upto = Window.partitionBy(*key, "_blk").orderBy(pos).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumns({f"_in_{v}": F.sum(v).over(upto) for v in values})
+    totals = d.groupBy(*key, "_blk").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.partitionBy(*key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*key, "_blk", *[F.sum(f"_t_{v}").over(before).alias(f"_c_{v}") for v in values])
+    d = d.join(carry, [*key, "_blk"], "left")
+    outs = {
+        f"{prefix}{v}": F.coalesce(F.col(f"_in_{v}"), F.lit(0)) + F.coalesce(F.col(f"_c_{v}"), F.lit(0))
+        for v in values
+    }
+    return d.withColumns(outs).select(*df.columns, *outs.keys())

@@ -19,6 +19,7 @@ from pricewake.functions.numeric import (
 )
 from pricewake.functions.timeparse import parse_iso_zoned, timestamp_from_millis
 from pricewake.operators.dedup import keep_smallest
+from pricewake.session import run_dir, use_utc
 from pricewake.sources.landed import read_landed
 
 # Rounding scales of prices: two places for crypto quotes, three for futures.
@@ -223,6 +224,34 @@ def clean_feeds(spark: SparkSession, landed_root: str, silver_root: str) -> None
     write_table(silver_trades(read_landed(spark, landed_root, "trade_messages")), f"{silver_root}/trades")
 
 
+
+# ------------------------------------------------------------------ jobs
+def _clean_and_store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a silver table into a fresh folder of the shared area and read it back."""
+    path = f"{run_dir(spark, 'silver')}/{name}"
+    write_table(df, path)
+    return spark.read.parquet(path)
+
+
+def run_silver_crypto_bars(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return _clean_and_store(spark, silver_crypto_bars(read_landed(spark, root, "crypto_klines")), "crypto_bars")
+
+
+def run_silver_commodity_bars(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return _clean_and_store(spark, silver_commodity_bars(read_landed(spark, root, "commodity_bars")), "commodity_bars")
+
+
+def run_silver_news(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return _clean_and_store(spark, silver_news(read_landed(spark, root, "news_articles")), "news")
+
+
+def run_silver_trades(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return _clean_and_store(spark, silver_trades(read_landed(spark, root, "trade_messages")), "trades")
+
 # DuckDB statement of the cleaning rules, as common table expressions over
 # views named like the landed tables. Query reference SQL builds on it; the
 # session time zone must be UTC.
