@@ -17,7 +17,7 @@ def percent_label(c) -> Column:
     """
     x = _col(c)
     pct = F.round(x.try_cast("decimal(38,18)") * F.lit(100), 2)
-    return F.when(x.isNotNull(), F.format_string("%.2f%%", pct))
+    return F.when(x.isNotNull(), F.concat(pct.cast("decimal(38,2)").cast("string"), F.lit("%")))
 
 
 def run_duration(start, end, unfinished: str = "Actif") -> Column:

@@ -170,3 +170,58 @@ def run_rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
 
 def run_commodity_records(spark: SparkSession, root: str) -> DataFrame:
     return commodity_records(run_latest_bars(spark, root))
+
+
+# DuckDB reference statements over the cleaned-row CTEs of
+# ``pricewake.plans.silver.CLEANED_ROWS_SQL``.
+LATEST_BARS_CTE_SQL = r"""
+, bar_cands AS (
+  SELECT symbol, event_time AS bar_time, 'crypto' AS asset_type, open, high, low, close, volume, fetched_at, batch_stamp
+  FROM crypto_rows
+  UNION ALL
+  SELECT symbol, event_time, 'commodity', Open, High, Low, Close, CAST(Volume AS DOUBLE), fetched_at, batch_stamp
+  FROM commodity_rows
+),
+latest AS (
+  SELECT symbol, bar_time, asset_type, open, high, low, close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, bar_time
+      ORDER BY fetched_at DESC, close, volume, open, high, low, asset_type) AS rn
+    FROM bar_cands) WHERE rn = 1
+)
+"""
+
+LATEST_BARS_SQL = "SELECT * FROM latest"
+
+BAR_REVISIONS_SQL = r"""
+SELECT symbol, bar_time, count(DISTINCT (open, high, low, close, volume)) AS versions,
+  count(DISTINCT batch_stamp) AS batches,
+  (list(close ORDER BY fetched_at, close))[1] AS first_close,
+  (list(close ORDER BY fetched_at DESC, close))[1] AS last_close
+FROM bar_cands GROUP BY symbol, bar_time
+HAVING count(DISTINCT (open, high, low, close, volume)) > 1
+"""
+
+BAR_GAPS_SQL = r"""
+SELECT symbol, prev + INTERVAL 1 MINUTE AS gap_start, bar_time - INTERVAL 1 MINUTE AS gap_end,
+  (epoch_us(bar_time - INTERVAL 1 MINUTE) - epoch_us(prev + INTERVAL 1 MINUTE)) // 60000000 + 1 AS missing_minutes
+FROM (SELECT symbol, bar_time, lag(bar_time) OVER (PARTITION BY symbol ORDER BY bar_time) AS prev
+      FROM latest WHERE asset_type = 'crypto')
+WHERE epoch_us(bar_time) - epoch_us(prev) > 60000000
+"""
+
+OHLC_HOURLY_SQL = r"""
+SELECT symbol, date_trunc('hour', bar_time) AS hour,
+  (list(open ORDER BY bar_time))[1] AS open, max(high) AS high, min(low) AS low,
+  (list(close ORDER BY bar_time DESC))[1] AS close, sum(volume) AS volume, count(*) AS bars
+FROM latest GROUP BY symbol, date_trunc('hour', bar_time)
+"""
+
+ROLLING_VOLATILITY_SQL = r"""
+SELECT symbol, bar_time, ret, count(ret) OVER w AS n_returns,
+  CASE WHEN count(ret) OVER w >= 2 THEN stddev_samp(ret) OVER w END AS vol
+FROM (SELECT symbol, bar_time,
+        close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY bar_time), 0) - 1 AS ret
+      FROM latest)
+WINDOW w AS (PARTITION BY symbol ORDER BY bar_time
+             RANGE BETWEEN INTERVAL '59 minutes 59.999999 seconds' PRECEDING AND CURRENT ROW)
+"""

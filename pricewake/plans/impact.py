@@ -116,7 +116,7 @@ def run_event_impact(spark: SparkSession, root: str) -> DataFrame:
 
 # Brute-force DuckDB statement of event impact: every probe is ranked against
 # every bar of its symbol. Quadratic, so only for small test tables.
-EVENT_IMPACT_BRUTE_FORCE_SQL = r"""
+EVENT_IMPACT_FACTS_CTE_SQL = r"""
 , bars AS (
   SELECT symbol, event_time AS bar_time, close FROM crypto_rows
   UNION ALL SELECT symbol, event_time, Close FROM commodity_rows
@@ -141,11 +141,15 @@ wide AS (
     max(close) FILTER (WHERE off = 14400) AS price_4h,
     max(close) FILTER (WHERE off = 86400) AS price_24h
   FROM ranked WHERE rn = 1 GROUP BY url, event_time, symbol
+),
+facts AS (
+  SELECT url, event_time, symbol, asset_time_at_event, price_at_event, price_1h, price_4h, price_24h,
+    (price_1h - price_at_event) / NULLIF(price_at_event, 0) AS return_1h,
+    (price_4h - price_at_event) / NULLIF(price_at_event, 0) AS return_4h,
+    (price_24h - price_at_event) / NULLIF(price_at_event, 0) AS return_24h,
+    abs(price_1h - price_at_event) / NULLIF(price_at_event, 0) > 0.005 AS spike_flag
+  FROM wide
 )
-SELECT url, event_time, symbol, asset_time_at_event, price_at_event, price_1h, price_4h, price_24h,
-  (price_1h - price_at_event) / NULLIF(price_at_event, 0) AS return_1h,
-  (price_4h - price_at_event) / NULLIF(price_at_event, 0) AS return_4h,
-  (price_24h - price_at_event) / NULLIF(price_at_event, 0) AS return_24h,
-  abs(price_1h - price_at_event) / NULLIF(price_at_event, 0) > 0.005 AS spike_flag
-FROM wide
 """
+
+EVENT_IMPACT_BRUTE_FORCE_SQL = EVENT_IMPACT_FACTS_CTE_SQL + "SELECT * FROM facts"

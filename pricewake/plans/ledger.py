@@ -191,3 +191,76 @@ def run_task_retries(spark: SparkSession, root: str) -> DataFrame:
 
 def run_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return constraint_violations(_tasks(spark, root), _events(spark, root))
+
+
+# DuckDB reference statements over the landed ledger tables (session zone UTC).
+RUN_LEDGER_CTE_SQL = r"""
+ev AS (SELECT run_id, source_name, trigger_type, upper(status) AS st, changed_at::TIMESTAMP AS changed_at FROM run_events),
+runs AS (
+  SELECT run_id, min(source_name) AS source_name, min(trigger_type) AS trigger_type,
+    (list(st ORDER BY changed_at DESC,
+      CASE st WHEN 'FAILED' THEN 2 WHEN 'SUCCESS' THEN 1 WHEN 'RUNNING' THEN 0 ELSE -1 END DESC, st DESC))[1] AS status,
+    coalesce(min(changed_at) FILTER (WHERE st = 'RUNNING'), min(changed_at)) AS start_time,
+    max(changed_at) FILTER (WHERE st IN ('SUCCESS', 'FAILED')) AS end_time
+  FROM ev GROUP BY run_id
+)
+"""
+
+RUN_LEDGER_SQL = "WITH " + RUN_LEDGER_CTE_SQL + "SELECT * FROM runs"
+
+RUN_HISTORY_SQL = "WITH " + RUN_LEDGER_CTE_SQL + r"""
+SELECT row_number() OVER (ORDER BY start_time DESC, run_id) AS history_rank, run_id, source_name, status,
+  start_time, end_time,
+  CASE WHEN end_time IS NULL THEN 'Actif' ELSE
+    (s // 60)::VARCHAR || 'm ' || (s % 60)::VARCHAR || 's' END AS duration
+FROM (SELECT *, (epoch_us(end_time) - epoch_us(start_time)) // 1000000 AS s FROM runs)
+"""
+
+SOURCE_HEALTH_SQL = "WITH " + RUN_LEDGER_CTE_SQL + r"""
+SELECT source_name, count(*) AS runs,
+  count(*) FILTER (WHERE status = 'SUCCESS') AS succeeded,
+  count(*) FILTER (WHERE status = 'FAILED') AS failed,
+  count(*) FILTER (WHERE status = 'RUNNING') AS unfinished,
+  count(*) FILTER (WHERE status = 'SUCCESS') / count(*) AS success_rate,
+  max(end_time) FILTER (WHERE status = 'SUCCESS') AS last_success_end
+FROM runs GROUP BY source_name
+"""
+
+TASK_LEDGER_SQL = r"""
+SELECT task_id, run_id, task_name, upper(status) AS status, start_time::TIMESTAMP AS start_time,
+  end_time::TIMESTAMP AS end_time, (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS duration_s,
+  coalesce(records_count, 0) AS records_count, error_message
+FROM task_log
+"""
+
+SUCCESSFUL_INGESTIONS_SQL = r"""
+SELECT task_id, task_name, records_count, start_time::TIMESTAMP AS start_time FROM task_log
+WHERE lower(task_name) LIKE '%ingestion%' AND upper(status) = 'SUCCESS'
+"""
+
+FAILED_TASKS_SQL = r"""
+SELECT task_id, run_id, task_name, start_time::TIMESTAMP AS start_time, error_message FROM task_log
+WHERE upper(status) = 'FAILED'
+"""
+
+INGESTION_VOLUME_SQL = r"""
+SELECT task_id, strftime(start_time::TIMESTAMP, '%Y-%m-%d %H:%M') AS time_label,
+  coalesce(records_count, 0)::BIGINT AS records
+FROM task_log WHERE lower(task_name) LIKE '%ingestion%' AND upper(status) = 'SUCCESS'
+"""
+
+ERROR_DIGEST_SQL = r"""
+SELECT task_name, error_kind, count(*) AS tasks, min(start_time) AS first_seen, max(start_time) AS last_seen
+FROM (SELECT task_name, start_time::TIMESTAMP AS start_time,
+        CASE WHEN error_message IS NULL THEN NULL ELSE
+          regexp_replace(split_part(split_part(error_message, chr(10), 1), ':', 1), '^\s+|\s+$', '', 'g') END AS error_kind
+      FROM task_log WHERE upper(status) = 'FAILED')
+GROUP BY task_name, error_kind
+"""
+
+TASK_RETRIES_SQL = r"""
+SELECT run_id, count(*) AS attempts, count(*) FILTER (WHERE upper(status) = 'FAILED') AS failures,
+  count(*) FILTER (WHERE upper(status) = 'FAILED') > 0 AND count(*) FILTER (WHERE upper(status) = 'SUCCESS') > 0 AS recovered,
+  min(start_time)::TIMESTAMP AS first_start
+FROM task_log WHERE lower(task_name) = 'ingestion' GROUP BY run_id
+"""

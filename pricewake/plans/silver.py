@@ -298,3 +298,25 @@ news_rows AS (
     AND TRY_CAST(publishedAt AS TIMESTAMPTZ) IS NOT NULL
 )
 """
+
+# Silver tables on top of ``CLEANED_ROWS_SQL`` (continue the WITH clause).
+SILVER_TABLES_CTE_SQL = r"""
+, silver_crypto AS (
+  SELECT DISTINCT symbol, open_time, event_time, open, high, low, close, volume, close_time, quote_asset_volume,
+    number_of_trades FROM crypto_rows
+),
+silver_commodity AS (
+  SELECT DISTINCT symbol, "index", Datetime, event_time, Open, High, Low, Close, Volume, Dividends, stock_splits
+  FROM commodity_rows
+),
+silver_news AS (
+  SELECT url, publishedAt, event_time, author, title, description, source, language FROM (
+    SELECT *, row_number() OVER (PARTITION BY url, publishedAt
+      ORDER BY title, description, author, source, language) AS rn FROM news_rows) WHERE rn = 1
+),
+articles_dim AS (
+  SELECT url, event_time, publishedAt, title, source, description, author, language FROM (
+    SELECT *, row_number() OVER (PARTITION BY url, event_time ORDER BY publishedAt) AS rn FROM silver_news)
+  WHERE rn = 1
+)
+"""
