@@ -27,9 +27,11 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: s
 
     Dynamic partition overwrite keeps every partition the new data does not
     touch, so rewriting one batch or one (symbol, date) never drops others.
+    The rebalance hint groups rows by partition value before writing (few
+    files per partition) and lets adaptive execution split a hot partition.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .format(fmt)

@@ -66,9 +66,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows are parsed with CPU-heavy expressions (JSON messages).
+_PARSED_TABLES = {"trade_messages"}
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's cores.
+
+    A file stored as one row group is read by one task; CPU-heavy parsing
+    then runs on one core. Large inputs already scan in many partitions and
+    are returned untouched, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table stored as ``{root}/{name}.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread_small_scan(df) if name in _PARSED_TABLES else df
 
 
 class Landed:
