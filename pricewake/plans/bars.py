@@ -172,7 +172,7 @@ def run_commodity_records(spark: SparkSession, root: str) -> DataFrame:
     return commodity_records(run_latest_bars(spark, root))
 
 
-# DuckDB reference statements over the cleaned-row CTEs of
+# Independent DuckDB statements of these queries over the cleaned-row CTEs of
 # ``pricewake.plans.silver.CLEANED_ROWS_SQL``.
 LATEST_BARS_CTE_SQL = r"""
 , bar_cands AS (

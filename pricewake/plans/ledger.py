@@ -193,7 +193,7 @@ def run_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return constraint_violations(_tasks(spark, root), _events(spark, root))
 
 
-# DuckDB reference statements over the landed ledger tables (session zone UTC).
+# Independent DuckDB statements of these queries over the landed ledger tables (session zone UTC).
 RUN_LEDGER_CTE_SQL = r"""
 ev AS (SELECT run_id, source_name, trigger_type, upper(status) AS st, changed_at::TIMESTAMP AS changed_at FROM run_events),
 runs AS (

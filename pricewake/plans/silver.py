@@ -253,7 +253,7 @@ def run_silver_trades(spark: SparkSession, root: str) -> DataFrame:
     return _clean_and_store(spark, silver_trades(read_landed(spark, root, "trade_messages")), "trades")
 
 # DuckDB statement of the cleaning rules, as common table expressions over
-# views named like the landed tables. Query reference SQL builds on it; the
+# views named like the landed tables. The per-query check SQL builds on it; the
 # session time zone must be UTC.
 CLEANED_ROWS_SQL = r"""
 crypto_rows AS (
