@@ -264,3 +264,17 @@ SELECT run_id, count(*) AS attempts, count(*) FILTER (WHERE upper(status) = 'FAI
   min(start_time)::TIMESTAMP AS first_start
 FROM task_log WHERE lower(task_name) = 'ingestion' GROUP BY run_id
 """
+
+CONSTRAINT_VIOLATIONS_SQL = r"""
+SELECT 'task_log' AS table_name, 'primary_key' AS rule, 'task_id' AS column_name, task_id AS key_value
+FROM task_log WHERE task_id IS NOT NULL GROUP BY task_id HAVING count(*) > 1
+UNION ALL SELECT 'task_log', 'not_null', 'task_id', task_id FROM task_log WHERE task_id IS NULL
+UNION ALL SELECT 'task_log', 'not_null', 'run_id', task_id FROM task_log WHERE run_id IS NULL
+UNION ALL SELECT 'task_log', 'not_null', 'task_name', task_id FROM task_log WHERE task_name IS NULL
+UNION ALL SELECT 'task_log', 'not_null', 'status', task_id FROM task_log WHERE status IS NULL
+UNION ALL SELECT 'task_log', 'foreign_key', 'run_id', task_id FROM task_log t
+  WHERE run_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM run_events e WHERE e.run_id = t.run_id)
+UNION ALL SELECT 'run_events', 'not_null', 'run_id', run_id FROM run_events WHERE run_id IS NULL
+UNION ALL SELECT 'run_events', 'not_null', 'source_name', run_id FROM run_events WHERE source_name IS NULL
+UNION ALL SELECT 'run_events', 'not_null', 'status', run_id FROM run_events WHERE status IS NULL
+"""

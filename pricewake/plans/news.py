@@ -107,3 +107,43 @@ def run_news_bursts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_news_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
     return news_volume_hourly(_silver(spark, root))
+
+
+# Independent DuckDB statements of these queries (continue CLEANED_ROWS_SQL +
+# SILVER_TABLES_CTE_SQL).
+TOPIC_FILTER_SQL = r"""
+, terms(topic_group, term) AS (VALUES
+  ('crypto', 'بيتكوين'), ('crypto', 'العملات الرقمية'), ('crypto', 'سوق العملات الرقمية'),
+  ('gold', 'الذهب'), ('gold', 'أسعار الذهب'), ('gold', 'المعادن الثمينة'),
+  ('oil', 'النفط'), ('oil', 'أسعار النفط'), ('oil', 'الطاقة'),
+  ('middle_east', 'الشرق الأوسط'), ('middle_east', 'حرب غزة'), ('middle_east', 'صراع إيران إسرائيل'), ('middle_east', 'توترات جيوسياسية'),
+  ('monetary', 'التضخم'), ('monetary', 'أسعار الفائدة'), ('monetary', 'البنك المركزي'), ('monetary', 'الاحتياطي الفيدرالي'),
+  ('leaders_china', 'نتنياهو'), ('leaders_china', 'ترامب'), ('leaders_china', 'بايدن'), ('leaders_china', 'بوتين'), ('leaders_china', 'اقتصاد الصين'),
+  ('conflict', 'عقوبات'), ('conflict', 'نزاع عسكري'), ('conflict', 'تصعيد الحرب'), ('conflict', 'أزمة عالمية'))
+SELECT DISTINCT s.url, s.publishedAt, s.event_time, t.topic_group
+FROM silver_news s JOIN terms t
+  ON contains(lower(coalesce(s.title, '')), lower(t.term)) OR contains(lower(coalesce(s.description, '')), lower(t.term))
+WHERE s.language = 'ar'
+"""
+
+LATEST_ARTICLES_SQL = r"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY event_time DESC, url) AS position, url, event_time AS published_time, title
+  FROM articles_dim) WHERE position <= 100
+"""
+
+NEWS_BURSTS_SQL = r"""
+, ordered AS (
+  SELECT source, event_time,
+    CASE WHEN lag(event_time) OVER w IS NULL OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000
+      THEN 1 ELSE 0 END AS starts
+  FROM articles_dim WHERE source IS NOT NULL WINDOW w AS (PARTITION BY source ORDER BY event_time)
+),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY source ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS burst FROM ordered)
+SELECT source, min(event_time) AS burst_start, max(event_time) AS burst_end, count(*) AS articles
+FROM numbered GROUP BY source, burst
+"""
+
+NEWS_VOLUME_HOURLY_SQL = r"""
+SELECT language, date_trunc('hour', event_time) AS hour, count(*) AS articles FROM articles_dim GROUP BY ALL
+"""
