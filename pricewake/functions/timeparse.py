@@ -28,6 +28,11 @@ def parse_iso_zoned(c) -> Column:
     return F.when(t.rlike(ISO_ZONED), t.try_cast("timestamp"))
 
 
+def timestamp_from_pattern(c, pattern: str) -> Column:
+    """Text parsed with a datetime pattern (read in the session zone, UTC); null when it does not match."""
+    return F.try_to_timestamp(_col(c), F.lit(pattern))
+
+
 def timestamp_from_millis(c) -> Column:
     """Epoch milliseconds to a timestamp, keeping the fraction."""
     return F.timestamp_millis(_col(c))

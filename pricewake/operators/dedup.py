@@ -34,3 +34,24 @@ def keep_smallest(
     )
     best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
     return best.select(*keys, *[F.col("_best")[v].alias(v) for v in values])
+
+
+def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None, how: str = "any") -> DataFrame:
+    """Drop rows with ``any`` (or ``all``) of ``subset`` null, or NaN for doubles.
+
+    All columns are checked when ``subset`` is None.
+    """
+    if how not in ("any", "all"):
+        raise ValueError("how must be 'any' or 'all'")
+    cols = list(subset) if subset is not None else df.columns
+    types = dict(df.dtypes)
+    missing = [
+        F.col(c).isNull() | F.isnan(c) if types[c] in ("double", "float") else F.col(c).isNull()
+        for c in cols
+    ]
+    if not missing:
+        return df
+    hit = missing[0]
+    for m in missing[1:]:
+        hit = (hit | m) if how == "any" else (hit & m)
+    return df.filter(~hit)

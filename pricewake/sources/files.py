@@ -37,3 +37,15 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: s
         .format(fmt)
         .save(path)
     )
+
+
+def read_json(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
+    """Read JSON with an explicit schema.
+
+    ``multiline=False`` reads JSON Lines (one record per line, files split
+    across tasks); ``multiline=True`` reads whole-file documents such as a
+    provider's array payload, one file per task. The layout is always the
+    caller's explicit choice: reading JSON Lines as whole-file documents
+    would keep only each file's first record.
+    """
+    return spark.read.schema(schema).option("multiLine", multiline).json(path)

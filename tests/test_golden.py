@@ -112,3 +112,37 @@ def test_labels(spark):
     )
     got = df.select(run_duration("s", "e").alias("d"), percent_label("x").alias("p")).collect()
     assert [(r.d, r.p) for r in got] == [("0m 59s", "-0.13%"), ("62m 5s", "0.13%"), ("Actif", None)]
+
+
+def test_pattern_parsing(spark):
+    from pricewake.functions.timeparse import timestamp_from_pattern
+
+    df = spark.createDataFrame([("03/02/2025 10:15",), ("2025-02-03",)], "t string")
+    got = [r.u for r in df.select(timestamp_from_pattern("t", "dd/MM/yyyy HH:mm").alias("u")).collect()]
+    assert got == [ts("2025-02-03 10:15:00"), None]
+
+
+def test_drop_incomplete(spark):
+    from pricewake.operators.dedup import drop_incomplete
+
+    # A made-up article with a null author and a bar with a NaN close.
+    df = spark.createDataFrame([("a", 1.0), (None, 2.0), ("c", float("nan")), (None, float("nan"))], "author string, close double")
+    assert drop_incomplete(df).count() == 1
+    assert drop_incomplete(df, how="all").count() == 3
+    assert drop_incomplete(df, subset=["author"]).count() == 2
+
+
+def test_json_layouts(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from pricewake.sources.files import read_json
+
+    lines = tmp_path / "lines"
+    lines.mkdir()
+    (lines / "a.json").write_text('{"x": 1}\n{"x": 2}\n')
+    doc = tmp_path / "doc"
+    doc.mkdir()
+    (doc / "a.json").write_text('[\n {"x": 1},\n {"x": 2}\n]\n')
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    assert sorted(r.x for r in read_json(spark, str(lines), schema).collect()) == [1, 2]
+    assert sorted(r.x for r in read_json(spark, str(doc), schema, multiline=True).collect()) == [1, 2]
