@@ -225,3 +225,11 @@ FROM (SELECT symbol, bar_time,
 WINDOW w AS (PARTITION BY symbol ORDER BY bar_time
              RANGE BETWEEN INTERVAL '59 minutes 59.999999 seconds' PRECEDING AND CURRENT ROW)
 """
+
+COMMODITY_RECORDS_SQL = r"""
+SELECT row_number() OVER (ORDER BY bar_time) - 1 AS "index",
+  strftime(bar_time - INTERVAL 5 HOUR, '%Y-%m-%d %H:%M:%S') || '-05:00' AS Datetime,
+  open AS Open, high AS High, low AS Low, close AS Close, CAST(volume AS BIGINT) AS Volume
+FROM latest WHERE asset_type = 'commodity' AND symbol = 'GC=F'
+  AND bar_time >= TIMESTAMP '2025-02-10 00:00:00' AND bar_time < TIMESTAMP '2025-02-11 00:00:00'
+"""
