@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricewake.functions.labels import percent_label, run_duration
 from pricewake.functions.numeric import parse_decimal_text, round_decimal_text, round_double_shortest
