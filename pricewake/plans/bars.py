@@ -8,10 +8,11 @@ operators of ``pricewake.operators.sequence``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewake.operators.dedup import keep_smallest
+from pricewake.operators.ranking import global_rank
 from pricewake.operators.sequence import MICROS_PER_DAY, trailing_aggregate, with_previous
 from pricewake.plans.silver import commodity_candidates, crypto_candidates
 from pricewake.session import use_utc
@@ -126,16 +127,17 @@ def commodity_records(latest: DataFrame, symbol: str = "GC=F", start: str = "202
     """A futures symbol's bars in [start, end) as provider-style records.
 
     ``Datetime`` is written in the exchange zone UTC-05:00 and ``index`` is
-    the 0-based position by time. The range is small by construction (one
-    symbol, a bounded time range), so one ordered window over it is fine.
+    the 0-based position by time, numbered with a distributed global rank
+    so a long range never lands in one task.
     """
     t0, t1 = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
     sel = latest.filter(
         (F.col("asset_type") == "commodity") & (F.col("symbol") == symbol) & (F.col("bar_time") >= t0) & (F.col("bar_time") < t1)
     )
     local = F.from_utc_timestamp("bar_time", "-05:00")
-    return sel.select(
-        (F.row_number().over(Window.orderBy("bar_time")) - 1).cast("bigint").alias("index"),
+    ranked = global_rank(sel, [F.col("bar_time")], "_pos")
+    return ranked.select(
+        (F.col("_pos") - 1).cast("bigint").alias("index"),
         F.concat(F.date_format(local, "yyyy-MM-dd HH:mm:ss"), F.lit("-05:00")).alias("Datetime"),
         F.col("open").alias("Open"), F.col("high").alias("High"), F.col("low").alias("Low"),
         F.col("close").alias("Close"), F.col("volume").cast("bigint").alias("Volume"),
