@@ -93,11 +93,18 @@ def find_words(data: np.ndarray, borders: np.ndarray, rule: np.ndarray) -> tuple
     return starts, ends, np.searchsorted(starts, borders)
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each word."""
+def hash_ranges(data: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the bytes from ``starts`` to each of several ``ends``."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data) + 1)[starts])
+    # Dividing by the power of the start makes the hash independent of the place.
+    scale = _power_table(_BASE_INVERSE, len(data) + 1)[starts]
+    return [mix((sums[end] - sums[starts]) * scale) for end in ends]
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each word."""
+    return hash_ranges(data, starts, ends)[0]
 
 
 def hash_runs(words: np.ndarray, width: int) -> np.ndarray:
