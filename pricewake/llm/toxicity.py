@@ -113,18 +113,27 @@ def _forward_backward(toxic: np.ndarray, first: np.ndarray, moves: np.ndarray) -
 
 def fit_field(features: np.ndarray, first: np.ndarray, toxic: np.ndarray, rounds: int = 30, rate: float = 0.5, decay: float = 1e-4) -> ToxicityModel:
     """Maximum likelihood by gradient steps with a rate per weight (AdaGrad)."""
+    # Many toxic words are new ones with a known beginning. So for some words only
+    # the shorter beginnings are shown; feature 0 stands for what is hidden.
+    if not toxic.any():
+        return ToxicityModel(np.zeros(FEATURES, dtype=np.float32), -30.0, np.zeros((2, 2)))
+    shown = np.random.default_rng(0).integers(1, features.shape[1], len(features))
+    hidden = np.arange(features.shape[1]) > shown[:, None]
+    hidden[:, 0] = shown < features.shape[1] - 1
+    features = np.where(hidden, 0, features)
     weights, tail = np.zeros(FEATURES), np.zeros(5)
     seen, seen_tail = np.full(FEATURES, 1e-8), np.full(5, 1e-8)
     inside = np.ones(len(toxic), dtype=bool)
     inside[first[:-1]] = False
     after = np.flatnonzero(inside)
     observed = np.bincount(2 * toxic[after - 1] + toxic[after], minlength=4).reshape(2, 2)
-    for _ in range(rounds if len(toxic) else 0):
+    for _ in range(rounds):
         model = ToxicityModel(weights, tail[0], tail[1:].reshape(2, 2))
         marginal, changes = _forward_backward(model.weights[features].sum(axis=1) + model.bias, first, model.moves)
         missing = toxic - marginal
         slope = np.bincount(features.ravel(), np.repeat(missing, features.shape[1]), FEATURES) - decay * weights
         slope_tail = np.concatenate(([missing.sum()], (observed - changes).ravel())) - decay * tail
+        slope[0] = 0
         seen += slope**2
         seen_tail += slope_tail**2
         weights += rate * slope / np.sqrt(seen)
@@ -220,18 +229,19 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCU
 
 
 def _best_cut(scores: np.ndarray, toxic: np.ndarray) -> float:
-    """The middle of the gap between scores that leaves the fewest documents on the wrong side.
+    """One half, or a higher score that leaves fewer documents on the wrong side.
 
-    It is one half at least, so that a few hard examples don't make every text toxic.
+    It is never lower, so that a few hard examples don't make every text toxic.
     """
+    scores, toxic = np.append(scores, 1.0), np.append(toxic, True)
     order = np.argsort(scores, kind="stable")
-    scores, toxic = np.concatenate(([0.0], scores[order], [1.0])), toxic[order]
-    wrong = np.concatenate(([0], np.cumsum(toxic))) + np.concatenate((np.cumsum(~toxic[::-1])[::-1], [0]))
-    gap = np.diff(scores)
-    wrong = np.where(gap > 0, wrong, len(scores))
-    best = np.flatnonzero(wrong == wrong.min())
-    at = best[gap[best].argmax()]
-    return float(np.clip((scores[at] + scores[at + 1]) / 2, 0.5, 1 - 1e-6))
+    scores, toxic = scores[order], toxic[order]
+    missed = np.cumsum(toxic) - toxic
+    wrong = missed + np.cumsum(~toxic[::-1])[::-1]  # if everything from this score on is toxic
+    first = int(np.searchsorted(scores, THRESHOLD))
+    best = first + int(wrong[first:].argmin())
+    below = max(THRESHOLD, scores[best - 1]) if best > first else THRESHOLD
+    return float(min(1 - 1e-6, (below + scores[best]) / 2)) if best > first else THRESHOLD
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, Sentences, np.ndarray]]:
