@@ -102,22 +102,31 @@ def cumulative_sums(
     values: Sequence[str],
     block_width: int = MICROS_PER_DAY,
     prefix: str = "cum_",
+    spread_of: str | None = None,
 ) -> DataFrame:
     """Add ``{prefix}{v}``: the sum of ``v`` over the key's rows with position <= this row's.
 
     Rows at an equal position are all included. Nulls add nothing; a key
-    with nothing summed yet gets 0.
+    with nothing summed yet gets 0. With ``spread_of``, ``{prefix}min`` and
+    ``{prefix}max`` of that column over the same rows are added too.
     """
     key = list(key)
     d = _blocked(df, key, pos, block_width)
     upto = Window.partitionBy(*key, "_blk").orderBy(pos).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumns({f"_in_{v}": F.sum(v).over(upto) for v in values})
-    totals = d.groupBy(*key, "_blk").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    ends = {"min": F.min, "max": F.max} if spread_of else {}
+    d = d.withColumns({f"_in_{name}": f(spread_of).over(upto) for name, f in ends.items()})
+    totals = d.groupBy(*key, "_blk").agg(
+        *[F.sum(v).alias(f"_t_{v}") for v in values], *[f(spread_of).alias(f"_t_{name}") for name, f in ends.items()])
     before = Window.partitionBy(*key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*key, "_blk", *[F.sum(f"_t_{v}").over(before).alias(f"_c_{v}") for v in values])
+    carry = totals.select(*key, "_blk", *[F.sum(f"_t_{v}").over(before).alias(f"_c_{v}") for v in values],
+                          *[f(f"_t_{name}").over(before).alias(f"_c_{name}") for name, f in ends.items()])
     d = d.join(carry, [*key, "_blk"], "left")
     outs = {
         f"{prefix}{v}": F.coalesce(F.col(f"_in_{v}"), F.lit(0)) + F.coalesce(F.col(f"_c_{v}"), F.lit(0))
         for v in values
     }
+    if spread_of:
+        outs[f"{prefix}min"] = F.least("_in_min", "_c_min")
+        outs[f"{prefix}max"] = F.greatest("_in_max", "_c_max")
     return d.withColumns(outs).select(*df.columns, *outs.keys())

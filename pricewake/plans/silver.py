@@ -145,9 +145,12 @@ def trade_messages_parsed(messages: DataFrame) -> DataFrame:
 
     ``json_tuple`` matches keys case-sensitively (``e``/``E`` and ``t``/``T``
     are different fields) and yields nulls for invalid JSON and non-objects.
-    Only messages whose ``e`` is ``trade`` are kept; repeats are kept.
+    It stops reading after the first object, so the text is checked as a whole:
+    put in brackets, it must be a JSON array of one element. Only messages whose
+    ``e`` is ``trade`` are kept; repeats are kept.
     """
     text = messages.withColumn("raw", F.col("value").cast("string"))
+    text = text.filter(F.col("raw").rlike(r"\}\s*\z") & (F.json_array_length(F.concat(F.lit("["), "raw", F.lit("]"))) == 1))
     fields = text.select(
         "*", F.json_tuple("raw", *TRADE_KEYS).alias(*[f"j_{k}{'u' if k.isupper() else ''}" for k in TRADE_KEYS])
     )

@@ -22,7 +22,7 @@ def optional_parquet(spark: SparkSession, path: str, schema: T.StructType) -> Da
         raise
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
+def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", **options: str) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     Dynamic partition overwrite keeps every partition the new data does not
@@ -35,6 +35,7 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: s
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .format(fmt)
+        .options(**options)
         .save(path)
     )
 
