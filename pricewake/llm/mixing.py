@@ -21,6 +21,8 @@ from pricewake.llm.tables import DOCUMENT_COLUMNS, read_table
 BLOCK_CHARS = 100_000
 #: Slots in a period: weights are rounded to multiples of 1/PERIOD.
 PERIOD = 1000
+#: Longest period (ten slots per source) that is broadcast; beyond it Spark picks the join.
+BROADCAST_SLOTS = 2_000_000
 #: Default weights are a source's characters to this power: small sources gain.
 FLATTENING = 0.7
 
@@ -80,6 +82,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     period = sum(map(len, slots.values()))
     plan = spark.createDataFrame([(source, max(1, -(-sizes[source] // block_chars)), own) for source, own in slots.items()],
                                  "mixed_source string, mixed_blocks long, mixed_slots array<int>")
+    # The plan holds ``period`` numbers. Sent to all tasks, no document moves.
+    if period <= BROADCAST_SLOTS:
+        plan = F.broadcast(plan)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.col("mixed_blocks"))
     share = F.size("mixed_slots")
     slot = F.floor(F.col("block") / share) * period + F.element_at("mixed_slots", (F.col("block") % share + 1).cast("int"))
