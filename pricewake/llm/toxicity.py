@@ -111,7 +111,7 @@ def _forward_backward(toxic: np.ndarray, first: np.ndarray, moves: np.ndarray) -
     return both[:, 1] / both.sum(axis=1), changes
 
 
-def fit_field(features: np.ndarray, first: np.ndarray, toxic: np.ndarray, rounds: int = 30, rate: float = 0.5, decay: float = 1e-4) -> ToxicityModel:
+def fit_field(features: np.ndarray, first: np.ndarray, toxic: np.ndarray, rounds: int = 50, rate: float = 0.5, decay: float = 1e-4) -> ToxicityModel:
     """Maximum likelihood by gradient steps with a rate per weight (AdaGrad)."""
     # Many toxic words are new ones with a known beginning. So for some words only
     # the shorter beginnings are shown; feature 0 stands for what is hidden.
