@@ -19,40 +19,63 @@ from pricewake.llm.tables import materialize, read_table
 MIN_PERCENT = 80
 #: Word counts are kept in so many hashed cells, one byte each.
 COUNT_CELLS = 1 << 20
+_BLOCK = 256
 
 
 def _rarity_table(lines: DataFrame) -> bytes:
-    """For each cell of word hashes a byte that grows with the number of lines."""
-    cells = lines.select(F.explode("words").alias("word")).groupBy(F.pmod("word", F.lit(COUNT_CELLS)).alias("cell")).count()
+    """For each cell of word hashes a byte that grows with the number of lines; 0 for a single one."""
+    cell = F.pmod("word", F.lit(COUNT_CELLS)).alias("cell")
+    cells = lines.select(F.explode("words").alias("word")).groupBy(cell).count()
+    level = F.least(F.round(4 * F.log2("count")), F.lit(127)).cast("int")
+    entry = F.struct((F.col("cell") % _BLOCK).alias("at"), F.char(level).alias("level"))
+    blocks = cells.groupBy(F.expr(f"cell div {_BLOCK}").cast("int").alias("block")).agg(F.map_from_entries(F.collect_list(entry)).alias("levels"))
+    places = F.sequence(F.lit(0), F.lit(_BLOCK - 1))
+    text = F.array_join(F.transform(places, lambda at: F.coalesce(F.try_element_at("levels", at), F.char(F.lit(0)))), "")
     table = bytearray(COUNT_CELLS)
-    for cell, count in cells.collect():
-        table[cell] = min(127, round(4 * math.log2(count)))
+    for block, levels in blocks.select("block", text).collect():
+        table[block * _BLOCK:(block + 1) * _BLOCK] = levels.encode("ascii")
     return bytes(table)
 
 
 def _first_words(lines: DataFrame) -> DataFrame:
-    """(word, place, set_id, size) for the words that similar lines must share one of."""
+    """(word, place, set_id, size, signature) for the words that similar sets must share one of.
+
+    The signature has a bit for each of 64 word classes: whether the set holds an
+    odd number of them. Two signatures differ in no more bits than the sets in words.
+    """
     table = F.lit(_rarity_table(lines))
+
+    def level(word: Column) -> Column:
+        return F.ascii(F.substring(table, F.pmod(word, F.lit(COUNT_CELLS)) + 1, F.lit(1)).cast("string"))
+
+    size = F.size("words")
+    ordered = F.sort_array(F.transform("words", lambda w: level(w).cast("long") * (1 << 32) + w))
+    needed = size - F.expr(f"(size(words) * {MIN_PERCENT} + 99) div 100").cast("int") + 1
+    signature = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w)))
     # Below four words only equal sets are similar enough.
-    long = lines.filter(F.size("words") >= 4)
-    ordered = F.array_sort(F.transform("words", lambda w: F.struct(
-        F.substring(table, F.pmod(w, F.lit(COUNT_CELLS)) + 1, F.lit(1)).alias("count"), w.alias("word"))))
-    needed = F.size("words") - F.ceil(F.size("words") * MIN_PERCENT / 100).cast("int") + 1
-    words = long.select("set_id", F.size("words").alias("size"), F.posexplode(F.slice(ordered, F.lit(1), needed)).alias("place", "word"))
-    return words.select(F.col("word.word").alias("word"), "place", "set_id", "size").distinct()
+    sets = lines.filter(size >= 4).select("set_id", size.alias("size"), signature.alias("signature"), F.slice(ordered, F.lit(1), needed).alias("first"))
+    sets = materialize(sets.dropDuplicates(["set_id"]), "line-duplicates")
+    words = sets.select("set_id", "size", "signature", F.posexplode("first").alias("place", "word"))
+    # A word of a single line leads to no other.
+    return words.filter(F.col("word") >= 1 << 31)
 
 
 def _similar_sets(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of different word sets above the threshold, in both directions."""
     words = _first_words(lines)
-    a, b = words.alias("a"), words.alias("b")
-    enough = MIN_PERCENT * (F.col("a.size") + F.col("b.size"))
-    room = (100 + MIN_PERCENT) * F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    fits = (100 * F.least("a.size", "b.size") >= MIN_PERCENT * F.greatest("a.size", "b.size")) & (room >= enough)
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set_id") < F.col("b.set_id")) & fits)
+    total = 100 + MIN_PERCENT
+    # The smaller set of a pair shares one of even fewer first words.
+    fewer = F.expr(f"size - (2 * {MIN_PERCENT} * size + {total - 1}) div {total} + 1")
+    a, b = words.filter(F.col("place") < fewer).alias("a"), words.alias("b")
+    both_sizes = F.col("a.size") + F.col("b.size")
+    smaller = F.struct("a.size", "a.set_id") < F.struct("b.size", "b.set_id")
+    room = total * F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) >= MIN_PERCENT * both_sizes
+    alike = total * F.bit_count(F.col("a.signature").bitwiseXOR(F.col("b.signature"))) <= (100 - MIN_PERCENT) * both_sizes
+    fits = smaller & (100 * F.col("a.size") >= MIN_PERCENT * F.col("b.size")) & room & alike
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & fits)
     pairs = materialize(pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct(), "line-duplicates")
     ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    sets = lines.join(ids, "set_id", "left_semi").groupBy("set_id").agg(F.first("words").alias("words"))
+    sets = materialize(lines.join(ids, "set_id", "left_semi").select("set_id", "words").dropDuplicates(["set_id"]), "line-duplicates")
     both = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("words").alias("left")), "a")
     both = both.join(sets.select(F.col("set_id").alias("b"), F.col("words").alias("right")), "b")
     shared = F.size(F.array_intersect("left", "right"))
@@ -73,8 +96,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
-    tokens = F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(r"\S++"), F.lit(0)), lambda w: F.hash(w)))
-    lines = lines.select("row", "doc_id", "line", F.array_sort(tokens).alias("words"))
+    words = F.array_remove(F.split(F.lower("text"), r"\s+"), "")
+    hashes = F.sort_array(F.array_distinct(F.transform(words, lambda w: F.hash(w))))
+    lines = lines.select("row", "doc_id", "line", hashes.alias("words"))
     lines = materialize(lines.select("*", F.xxhash64("words").alias("set_id")), "line-duplicates")
 
     filled = lines.filter(F.size("words") > 0)
