@@ -37,11 +37,12 @@ def _rarity_table(lines: DataFrame) -> bytes:
     return bytes(table)
 
 
-def _first_words(lines: DataFrame) -> DataFrame:
-    """(word, place, set_id, size, signature) for the words that similar sets must share one of.
+def _distinct_sets(lines: DataFrame) -> DataFrame:
+    """One row per word set: set_id, its first ``place``, size, signature and the words that similar sets must share one of.
 
-    The signature has a bit for each of 64 word classes: whether the set holds an
-    odd number of them. Two signatures differ in no more bits than the sets in words.
+    ``at`` numbers the sets by their first place. The signature has a bit for each
+    of 64 word classes: whether the set holds an odd number of them. Two signatures
+    differ in no more bits than the sets in words.
     """
     table = F.lit(_rarity_table(lines))
 
@@ -52,36 +53,65 @@ def _first_words(lines: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.transform("words", lambda w: level(w).cast("long") * (1 << 32) + w))
     needed = size - F.expr(f"(size(words) * {MIN_PERCENT} + 99) div 100").cast("int") + 1
     signature = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w)))
+    place = F.struct("doc_id", "row", "line").alias("place")
+    details = F.struct(place, size.alias("size"), signature.alias("signature"), F.slice(ordered, F.lit(1), needed).alias("first"))
+    sets = lines.groupBy("set_id").agg(F.min(details).alias("set")).select("set_id", "set.*")
+    return materialize(sets.orderBy("place").withColumn("at", F.monotonically_increasing_id()), "line-duplicates")
+
+
+def _first_words(sets: DataFrame) -> DataFrame:
+    """A row (word, nth, set) for each of the first words. Those of a single line lead to no other and are left out."""
     # Below four words only equal sets are similar enough.
-    sets = lines.filter(size >= 4).select("set_id", size.alias("size"), signature.alias("signature"), F.slice(ordered, F.lit(1), needed).alias("first"))
-    sets = materialize(sets.dropDuplicates(["set_id"]), "line-duplicates")
-    words = sets.select("set_id", "size", "signature", F.posexplode("first").alias("place", "word"))
-    # A word of a single line leads to no other.
+    words = sets.filter("size >= 4").select(F.struct("at", "size", "signature", "open").alias("set"), F.posexplode("first").alias("nth", "word"))
     return words.filter(F.col("word") >= 1 << 31)
 
 
-def _similar_sets(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different word sets above the threshold, in both directions."""
-    words = _first_words(lines)
+def _may_be_similar(a: str, b: str) -> Column:
+    """Whether the sizes and signatures of two sets allow a similarity above the threshold."""
+    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+    lengths = 100 * F.least(f"{a}.size", f"{b}.size") >= MIN_PERCENT * F.greatest(f"{a}.size", f"{b}.size")
+    different = F.bit_count(F.col(f"{a}.signature").bitwiseXOR(F.col(f"{b}.signature")))
+    return lengths & ((100 + MIN_PERCENT) * different <= (100 - MIN_PERCENT) * sizes)
+
+
+def _similar_to_earlier(pairs: DataFrame, sets: DataFrame, lines: DataFrame) -> DataFrame:
+    """The sets (``at``) whose full comparison with an earlier one, in pairs (at, earlier), passes the threshold."""
+    pairs = materialize(pairs.distinct(), "line-duplicates")
+    ids = pairs.select("at").union(pairs.select("earlier")).distinct()
+    ids = materialize(sets.select("at", "set_id").join(ids, "at"), "line-duplicates")
+    words = materialize(lines.select("set_id", "words").join(ids, "set_id").dropDuplicates(["at"]).select("at", "words"), "line-duplicates")
+    both = pairs.join(words.withColumnRenamed("words", "left"), "at")
+    both = both.join(words.select(F.col("at").alias("earlier"), F.col("words").alias("right")), "earlier")
+    shared = F.size(F.array_intersect("left", "right"))
+    near = both.filter(100 * shared >= MIN_PERCENT * (F.size("left") + F.size("right") - shared))
+    return materialize(near.select("at").distinct(), "line-duplicates")
+
+
+def _repeating_sets(sets: DataFrame, lines: DataFrame) -> DataFrame:
+    """The sets (``at``) that resemble an earlier one.
+
+    Each set is first compared with the earliest holder of each of its first
+    words. That settles nearly all members of large groups, so the join that
+    follows, of the sets still open with all earlier ones, does not pair them up.
+    """
+    words = _first_words(sets.withColumn("open", F.lit(True)))
+    holders = words.groupBy("word").agg(F.min("set").alias("holder"))
+    met = words.join(holders, "word").filter((F.col("set.at") > F.col("holder.at")) & _may_be_similar("set", "holder"))
+    settled = _similar_to_earlier(met.select("set.at", F.col("holder.at").alias("earlier")), sets, lines)
+
+    words = _first_words(sets.join(settled.withColumn("settled", F.lit(True)), "at", "left").withColumn("open", F.col("settled").isNull()))
     total = 100 + MIN_PERCENT
     # The smaller set of a pair shares one of even fewer first words.
-    fewer = F.expr(f"size - (2 * {MIN_PERCENT} * size + {total - 1}) div {total} + 1")
-    a, b = words.filter(F.col("place") < fewer).alias("a"), words.alias("b")
-    both_sizes = F.col("a.size") + F.col("b.size")
-    smaller = F.struct("a.size", "a.set_id") < F.struct("b.size", "b.set_id")
-    room = total * F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) >= MIN_PERCENT * both_sizes
-    alike = total * F.bit_count(F.col("a.signature").bitwiseXOR(F.col("b.signature"))) <= (100 - MIN_PERCENT) * both_sizes
-    fits = smaller & (100 * F.col("a.size") >= MIN_PERCENT * F.col("b.size")) & room & alike
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & fits)
-    pairs = materialize(pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct(), "line-duplicates")
-    ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    sets = materialize(lines.join(ids, "set_id", "left_semi").select("set_id", "words").dropDuplicates(["set_id"]), "line-duplicates")
-    both = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("words").alias("left")), "a")
-    both = both.join(sets.select(F.col("set_id").alias("b"), F.col("words").alias("right")), "b")
-    shared = F.size(F.array_intersect("left", "right"))
-    near = both.filter(100 * shared >= MIN_PERCENT * (F.size("left") + F.size("right") - shared)).select("a", "b")
-    near = materialize(near, "line-duplicates")
-    return near.union(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    fewer = F.expr(f"set.size - (2 * {MIN_PERCENT} * set.size + {total - 1}) div {total} + 1")
+    a = words.filter(F.col("nth") < fewer).select("word", F.col("nth").alias("nth_a"), F.col("set").alias("a"))
+    b = words.select("word", F.col("nth").alias("nth_b"), F.col("set").alias("b"))
+    smaller = F.struct("a.size", "a.at") < F.struct("b.size", "b.at")
+    left = F.least(F.col("a.size") - F.col("nth_a"), F.col("b.size") - F.col("nth_b"))
+    room = total * left >= MIN_PERCENT * (F.col("a.size") + F.col("b.size"))
+    later_is_open = F.when(F.col("a.at") > F.col("b.at"), F.col("a.open")).otherwise(F.col("b.open"))
+    met = a.join(b, "word").filter(smaller & later_is_open & room & _may_be_similar("a", "b"))
+    found = _similar_to_earlier(met.select(F.greatest("a.at", "b.at").alias("at"), F.least("a.at", "b.at").alias("earlier")), sets, lines)
+    return settled.union(found)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -102,12 +132,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = materialize(lines.select("*", F.xxhash64("words").alias("set_id")), "line-duplicates")
 
     filled = lines.filter(F.size("words") > 0)
-    first = filled.groupBy("set_id").agg(F.min(F.struct("doc_id", "row", "line")).alias("first"))
-    around = _similar_sets(filled).join(first.withColumnRenamed("set_id", "b"), "b").groupBy(F.col("a").alias("set_id")).agg(F.min("first").alias("other"))
-    earliest = first.join(around, "set_id", "left").select("set_id", F.least("first", F.coalesce("other", "first")).alias("earliest"))
-    # Only sets that occur again or resemble another one can hold a repeated line.
+    sets = _distinct_sets(filled)
+    repeating = _repeating_sets(sets, filled).withColumn("repeating", F.lit(True))
+    first = sets.select("set_id", "at", "place").join(repeating, "at", "left")
     place = F.struct("doc_id", "row", "line")
-    marked = filled.select("row", "doc_id", "line", "set_id").join(earliest, "set_id").filter(place > F.col("earliest"))
+    marked = filled.select("row", "doc_id", "line", "set_id").join(first, "set_id").filter(F.col("repeating").isNotNull() | (place > F.col("place")))
     found = marked.groupBy("row").agg(F.array_sort(F.collect_list("line")).alias("repeated"))
     counts = lines.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("n_lines"))
     return counts.join(found, "row", "left").select("doc_id", "n_lines", F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))
