@@ -19,6 +19,8 @@ from pricewake.llm.tables import materialize, read_table
 MIN_PERCENT = 80
 #: Word counts are kept in so many hashed cells, one byte each.
 COUNT_CELLS = 1 << 20
+#: So many of a set's rarest words lead to the earlier sets it is first compared with.
+SETTLING_WORDS = 6
 _BLOCK = 256
 
 
@@ -90,11 +92,11 @@ def _similar_to_earlier(pairs: DataFrame, sets: DataFrame, lines: DataFrame) ->
 def _repeating_sets(sets: DataFrame, lines: DataFrame) -> DataFrame:
     """The sets (``at``) that resemble an earlier one.
 
-    Each set is first compared with the earliest holder of each of its first
+    Each set is first compared with the earliest holder of each of its rarest
     words. That settles nearly all members of large groups, so the join that
     follows, of the sets still open with all earlier ones, does not pair them up.
     """
-    words = _first_words(sets.withColumn("open", F.lit(True)))
+    words = _first_words(sets.withColumn("open", F.lit(True))).filter(F.col("nth") < SETTLING_WORDS)
     holders = words.groupBy("word").agg(F.min("set").alias("holder"))
     met = words.join(holders, "word").filter((F.col("set.at") > F.col("holder.at")) & _may_be_similar("set", "holder"))
     settled = _similar_to_earlier(met.select("set.at", F.col("holder.at").alias("earlier")), sets, lines)
