@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pricewake.functions.numeric import parse_decimal_text
 from pricewake.functions.timeparse import parse_iso_zoned
 from pricewake.plans.analytics import abnormal_moves
-from pricewake.plans.silver import trade_messages_parsed
+from pricewake.plans.silver import surviving_trades, trade_messages_parsed
+from pricewake.plans.trades import trade_bars_1m
 from pricewake.sources.landed import TRADE_MESSAGES
 from pricewake.streaming import trades as st
 
 
-def trade(offset, trade_id, late_minutes=0):
-    traded = dt.datetime(2025, 2, 3, 10, offset)
+def trade(offset, trade_id, late_minutes=0, hour=10):
+    traded = dt.datetime(2025, 2, 3, hour, offset)
     millis = int(traded.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     text = json.dumps({"e": "trade", "E": millis, "s": "AAAUSDT", "t": trade_id, "p": "1.5", "q": "2", "T": millis, "m": True, "M": True})
     return (b"AAAUSDT", text.encode(), "trades", 0, offset, traded + dt.timedelta(minutes=late_minutes), 0)
@@ -42,6 +43,26 @@ def test_replayed_batch_keeps_its_trades(spark, tmp_path):
     assert stored() == before
 
 
+def test_windows_are_stored_once_and_lose_no_trade(spark, tmp_path):
+    table = f"{tmp_path}/bars"
+    batches = [
+        [trade(1, 1), trade(2, 2, -600, hour=20)],  # the second is dated ten hours ahead
+        [trade(3, 3), trade(4, 4, 90)],  # the second is late, and settles the minutes up to 10:34
+        [trade(5, 5, 50)],  # on time, for a minute settled before: a part of the topic lags
+        [trade(6, 6, hour=13)],
+    ]
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, TRADE_MESSAGES).coalesce(1).write.parquet(f"{tmp_path}/in/{n}")
+        st.trade_windows_stream(spark, st.read_topic(spark, f"{tmp_path}/in/*", 1), st.BARS_1M, table, f"{tmp_path}/ck")
+    stored = [(r.epoch, r.minute.hour, r.minute.minute) for r in spark.read.parquet(f"{table}/windows").orderBy("epoch", "minute").collect()]
+    assert stored == [(1, 10, 1), (1, 10, 3), (2, 10, 5)]
+    assert st.read_windows(spark, st.BARS_1M, table).count() == 3
+    topic = spark.read.schema(TRADE_MESSAGES).parquet(f"{tmp_path}/in/*")
+    ended = st.read_windows(spark, st.BARS_1M, table, ended=True)
+    assert sorted(map(tuple, ended.collect())) == sorted(map(tuple, trade_bars_1m(surviving_trades(topic)).collect()))
+    assert [r.trade_id for r in st.read_late(spark, f"{table}/trades", f"{table}/late").collect()] == [4]
+
+
 def test_equal_returns_have_no_deviation(spark):
     start = dt.datetime(2025, 2, 3)
     rows = [(f"u{k}", start + dt.timedelta(hours=2 * k), f"S{s}", 0.1 * s / 3 + (0.01 if k == 39 and s == 0 else 0)) for k in range(40) for s in range(20)]
