@@ -9,8 +9,6 @@ is compared in full. Every step is a Spark SQL expression, join or aggregate.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,21 +19,20 @@ MIN_PERCENT = 80
 COUNT_CELLS = 1 << 20
 #: So many of a set's rarest words lead to the earlier sets it is first compared with.
 SETTLING_WORDS = 6
-_BLOCK = 256
+_BLOCK = 4096
+_LEVELS = 128
 
 
 def _rarity_table(lines: DataFrame) -> bytes:
     """For each cell of word hashes a byte that grows with the number of lines; 0 for a single one."""
     cell = F.pmod("word", F.lit(COUNT_CELLS)).alias("cell")
     cells = lines.select(F.explode("words").alias("word")).groupBy(cell).count()
-    level = F.least(F.round(4 * F.log2("count")), F.lit(127)).cast("int")
-    entry = F.struct((F.col("cell") % _BLOCK).alias("at"), F.char(level).alias("level"))
-    blocks = cells.groupBy(F.expr(f"cell div {_BLOCK}").cast("int").alias("block")).agg(F.map_from_entries(F.collect_list(entry)).alias("levels"))
-    places = F.sequence(F.lit(0), F.lit(_BLOCK - 1))
-    text = F.array_join(F.transform(places, lambda at: F.coalesce(F.try_element_at("levels", at), F.char(F.lit(0)))), "")
+    level = F.least(F.round(4 * F.log2("count")), F.lit(_LEVELS - 1)).cast("int")
+    entries = cells.filter(level > 0).select("cell", (F.col("cell") * _LEVELS + level).alias("entry"))
     table = bytearray(COUNT_CELLS)
-    for block, levels in blocks.select("block", text).collect():
-        table[block * _BLOCK:(block + 1) * _BLOCK] = levels.encode("ascii")
+    for row in entries.groupBy(F.expr(f"cell div {_BLOCK}").alias("block")).agg(F.collect_list("entry").alias("entries")).select("entries").collect():
+        for entry in row.entries:
+            table[entry // _LEVELS] = entry % _LEVELS
     return bytes(table)
 
 
