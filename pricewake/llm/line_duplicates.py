@@ -16,7 +16,7 @@ from pricewake.llm.tables import materialize, read_table
 
 MIN_PERCENT = 80
 #: Word counts are kept in so many hashed cells, one byte each.
-COUNT_CELLS = 1 << 20
+COUNT_CELLS = 1 << 18
 #: So many of a set's rarest words lead to the earlier sets it is first compared with.
 SETTLING_WORDS = 6
 _BLOCK = 4096
