@@ -58,6 +58,12 @@ def build_bar_index(
     ``bucket_width`` sizes the probe join grid. Both are in ``pos`` units.
     """
     b = bars.select(F.col(key), pos.alias("_pos"), bar.alias("_bar"))
+    # Straight from the bars, combined before the shuffle: callers size-check
+    # this small table while they plan, which must not cost the steps below.
+    ends = b.groupBy(key).agg(
+        F.min(F.struct("_pos", "_bar")).alias("_first"),
+        F.min(F.struct((-F.col("_pos")).alias("_back"), "_bar")).alias("_end"),
+    ).select(key, "_first", F.struct((-F.col("_end._back")).alias("_pos"), F.col("_end._bar").alias("_bar")).alias("_last"))
     b = b.withColumn("_blk", F.floor(F.col("_pos") / F.lit(block_width)))
     # One exchange on (key, block) serves the reduction, the link window and
     # the block summary below.
@@ -65,15 +71,11 @@ def build_bar_index(
     in_block = Window.partitionBy(key, "_blk").orderBy("_pos")
     b = b.withColumns({"_next_pos": F.lead("_pos").over(in_block), "_next_bar": F.lead("_bar").over(in_block)})
 
-    blocks = b.groupBy(key, "_blk").agg(
-        F.min(F.struct("_pos", "_bar")).alias("_first"),
-        F.max(F.struct("_pos", "_bar")).alias("_last"),
-    )
+    blocks = b.groupBy(key, "_blk").agg(F.min(F.struct("_pos", "_bar")).alias("_first"))
     # The block table has one row per non-empty (key, block): small, so a
     # per-key window over it is cheap even for a hot key.
     by_key = Window.partitionBy(key).orderBy("_blk")
     following = blocks.select(key, "_blk", F.lead("_first").over(by_key).alias("_following"))
-    ends = blocks.groupBy(key).agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
 
     linked = b.join(following, [key, "_blk"], "left").select(
         key,
