@@ -6,23 +6,31 @@ block with the earliest deadline goes first. All blocks then meet their
 deadlines, so the number of blocks a source has had never differs from its
 target by a whole block. The schedule repeats after L slots, so one period is
 computed once and every document finds its slot by arithmetic.
+
+A source is cut into blocks by running sums of its documents' lengths, in the
+order of a hash, so that the bound holds for characters and not only for slots.
 """
 
 from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewake.llm.tables import DOCUMENT_COLUMNS, read_table
+from pricewake.llm.tables import DOCUMENT_COLUMNS, materialize, read_table
+from pricewake.operators.sequence import cumulative_sums
 
 #: Characters in a block of one source.
 BLOCK_CHARS = 100_000
 #: Slots in a period: weights are rounded to multiples of 1/PERIOD.
 PERIOD = 1000
-#: Longest period (ten slots per source) that is broadcast; beyond it Spark picks the join.
-BROADCAST_SLOTS = 2_000_000
+#: A source's rows are summed up in cells of about one block, or so many rows if they are short.
+CELL_ROWS = 1000
+#: So many cells of a source are summed up in one task.
+CELLS_PER_SUM = 4096
+#: Most cells whose block starts are broadcast; beyond it Spark picks the join.
+BROADCAST_CELLS = 500_000
 #: Default weights are a source's characters to this power: small sources gain.
 FLATTENING = 0.7
 
@@ -57,21 +65,43 @@ def pfair_period(shares: dict[object, int]) -> dict[object, list[int]]:
     return slots
 
 
+def _block_starts(lengths: DataFrame, block_chars: int) -> DataFrame:
+    """A row (number, cell, block, first) for each block with rows in a cell: the smallest key there that belongs to it.
+
+    ``lengths`` has the number of the source, cell, key and chars of every row. A
+    source's rows follow one another by cell and key, and a row belongs to the
+    block that its first character falls into.
+    """
+    rows = lengths.groupBy("number", "cell", "key").agg(F.sum("chars").alias("chars"))
+    cells = rows.groupBy("number", "cell").agg(F.sum("chars").alias("chars"))
+    before = cumulative_sums(cells, ["number"], "cell", ["chars"], CELLS_PER_SUM).select("number", "cell", (F.col("cum_chars") - F.col("chars")).alias("before"))
+    earlier = Window.partitionBy("number", "cell").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("inside", F.coalesce(F.sum("chars").over(earlier), F.lit(0))).join(before, ["number", "cell"])
+    block = F.floor((F.col("before") + F.col("inside")) / block_chars).alias("block")
+    return rows.groupBy("number", "cell", block).agg(F.min("key").alias("first"))
+
+
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Give every row its place in the training stream.
 
     ``docs`` needs doc_id, text and source; all columns are kept and ``block``
     (number within the source) and ``slot`` (place of the block in the stream)
-    are added or replaced. A source's rows are dealt to its blocks by a hash, so
-    no row moves. Every row has exactly one slot: once a source has run out, its
-    slots stay empty and the others go on in proportion. ``weights`` name target
-    shares; a source not named there has no place in the mix and raises an
-    error. By default a source weighs its characters to the power 0.7. A null
-    source counts as a source, a null text as an empty one.
+    are added or replaced. A source's rows are put in the order of a hash and cut
+    into blocks of ``block_chars`` characters. A row belongs to the block it
+    starts in, so a text longer than a block leaves the next ones empty. Rows that
+    share both doc_id and text share a block. Every row has exactly one slot: once
+    a source has run out, its slots stay empty and the others go on in proportion.
+    ``weights`` name target shares; a source not named there has no place in the
+    mix and raises an error. By default a source weighs its characters to the
+    power 0.7. A null source counts as a source, a null text as an empty one.
     """
     spark = docs.sparkSession
+    key = F.xxhash64("doc_id", "text")
+    chars = F.coalesce(F.char_length("text"), F.lit(0)).cast("long")
+    lengths = materialize(docs.select("source", key.alias("key"), chars.alias("chars")), "mixing")
     # One row per source comes to the driver.
-    sizes = {row.source: row.chars for row in docs.groupBy("source").agg(F.sum(F.coalesce(F.char_length("text"), F.lit(0))).alias("chars")).collect()}
+    found = lengths.groupBy("source").agg(F.sum("chars").alias("chars"), F.count("*").alias("rows")).collect()
+    sizes = {row.source: row.chars for row in found}
     if weights is None:
         weights = {source: max(1, chars) ** FLATTENING for source, chars in sizes.items()}
     unknown = [source for source in sizes if weights.get(source, 0) <= 0]
@@ -80,16 +110,27 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     present = {source: weights[source] for source in sizes}
     slots = pfair_period(whole_shares(present, max(PERIOD, 10 * len(present)))) if present else {}
     period = sum(map(len, slots.values()))
-    plan = spark.createDataFrame([(source, max(1, -(-sizes[source] // block_chars)), own) for source, own in slots.items()],
-                                 "mixed_source string, mixed_blocks long, mixed_slots array<int>")
-    # The plan holds ``period`` numbers. Sent to all tasks, no document moves.
-    if period <= BROADCAST_SLOTS:
+
+    cells = {row.source: row.chars // block_chars + row.rows // CELL_ROWS + 1 for row in found}
+    sources = F.broadcast(spark.createDataFrame([(source, number, cells[source]) for number, source in enumerate(sizes)],
+                                                "mixed_source string, mixed_number int, mixed_cells long"))
+    same_source = F.col("source").eqNullSafe(F.col("mixed_source"))
+    cell = F.pmod("key", "mixed_cells").alias("cell")
+    starts = _block_starts(lengths.join(sources, same_source).select(F.col("mixed_number").alias("number"), cell, "key", "chars"), block_chars)
+    periods = spark.createDataFrame([(number, slots[source]) for number, source in enumerate(sizes)], "number int, slots array<int>")
+    share = F.size("slots")
+    slot = F.floor(F.col("block") / share) * period + F.element_at("slots", (F.col("block") % share + 1).cast("int"))
+    placed = starts.join(periods, "number").select("number", "cell", F.struct("first", "block", slot.cast("long").alias("slot")).alias("start"))
+    plan = placed.groupBy(F.col("number").alias("mixed_number"), F.col("cell").alias("mixed_cell")).agg(F.array_sort(F.collect_list("start")).alias("mixed_starts"))
+    plan = materialize(plan, "mixing")
+    # Sent to all tasks, no document moves.
+    if sum(cells.values()) <= BROADCAST_CELLS:
         plan = F.broadcast(plan)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.col("mixed_blocks"))
-    share = F.size("mixed_slots")
-    slot = F.floor(F.col("block") / share) * period + F.element_at("mixed_slots", (F.col("block") % share + 1).cast("int"))
-    placed = docs.drop("block", "slot").join(plan, F.col("source").eqNullSafe(F.col("mixed_source")))
-    return placed.withColumn("block", block).withColumn("slot", slot.cast("long")).drop("mixed_source", "mixed_blocks", "mixed_slots")
+    rows = docs.drop("block", "slot").join(sources, same_source).withColumn("mixed_key", key)
+    rows = rows.withColumn("mixed_cell", F.pmod("mixed_key", "mixed_cells")).join(plan, ["mixed_number", "mixed_cell"])
+    place = F.element_at(F.filter("mixed_starts", lambda start: start["first"] <= F.col("mixed_key")), -1)
+    rows = rows.withColumn("mixed_place", place).withColumn("block", F.col("mixed_place.block")).withColumn("slot", F.col("mixed_place.slot"))
+    return rows.select(*[name for name in docs.columns if name not in ("block", "slot")], "block", "slot")
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:

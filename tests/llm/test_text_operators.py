@@ -140,6 +140,22 @@ def test_every_row_gets_one_slot(spark):
     assert mixing.mix_sources(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_blocks_hold_the_same_number_of_characters(spark):
+    rng = random.Random(4)
+    rows = [(k, "x" * int(rng.lognormvariate(4, 1)), None, rng.choice(["a", "a", "a", "b", None]), None, None) for k in range(3000)]
+    longest = max(len(row[1]) for row in rows)
+    for partitions in (1, 5):
+        volume = {}
+        for r in mixing.mix_sources(spark.createDataFrame(rows, DOCS).repartition(partitions), block_chars=2000).collect():
+            volume.setdefault(r.source, {}).setdefault(r.block, []).append(len(r.text))
+        assert sum(len(texts) for own in volume.values() for texts in own.values()) == len(rows)
+        for own in volume.values():
+            running = 0
+            for block in range(max(own) + 1):
+                assert 0 <= running - 2000 * block < longest
+                running += sum(own.get(block, []))
+
+
 # Personal data (all values are invented)
 
 PLAIN = {
