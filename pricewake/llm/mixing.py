@@ -4,8 +4,8 @@ A source of weight a/L owes the training stream a of every L blocks. Its j-th
 block is released at j*L/a and due at (j+1)*L/a, and in every slot the released
 block with the earliest deadline goes first. All blocks then meet their
 deadlines, so the number of blocks a source has had never differs from its
-target by a whole block. The schedule repeats after L slots, so one period is
-computed once and every document finds its slot by arithmetic.
+target by a whole block. L is far larger than any stream, so that rounding the
+weights to multiples of 1/L does not add up to anything either.
 
 A source is cut into blocks by running sums of its documents' lengths, in the
 order of a hash, so that the bound holds for characters and not only for slots.
@@ -14,7 +14,10 @@ order of a hash, so that the bound holds for characters and not only for slots.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ from pricewake.operators.sequence import cumulative_sums
 #: Characters in a block of one source.
 BLOCK_CHARS = 100_000
 #: Slots in a period: weights are rounded to multiples of 1/PERIOD.
-PERIOD = 1000
+PERIOD = 1 << 40
 #: A source's rows are summed up in cells of about one block, or so many rows if they are short.
 CELL_ROWS = 1000
 #: So many cells of a source are summed up in one task.
@@ -49,20 +52,36 @@ def whole_shares(weights: dict[object, float], period: int) -> dict[object, int]
     return shares
 
 
-def pfair_period(shares: dict[object, int]) -> dict[object, list[int]]:
-    """The slots each source gets in one period, earliest deadline first."""
+def pfair_slots(shares: dict[object, int], blocks: dict[object, int]) -> Iterator[tuple[object, int, int]]:
+    """Source, number and slot of the first ``blocks`` blocks of each source, earliest deadline first."""
     period = sum(shares.values())
-    releases: dict[int, list] = {}
-    for rank, (key, share) in enumerate(sorted(shares.items(), key=lambda item: str(item[0]))):
-        for j in range(share):
-            releases.setdefault(j * period // share, []).append((-(-(j + 1) * period // share), rank, key))
-    slots: dict[object, list[int]] = {key: [] for key in shares}
-    ready: list = []
-    for slot in range(period):
-        for block in releases.get(slot, ()):
-            heapq.heappush(ready, block)
-        slots[heapq.heappop(ready)[2]].append(slot)
-    return slots
+    keys = sorted(shares, key=str)
+    # A source's next block has a later deadline than the one before it, so one of each is enough.
+    waiting = [(0, rank, 0) for rank, key in enumerate(keys) if blocks[key]]
+    ready: list[tuple[int, int, int]] = []
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, rank, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * period // shares[keys[rank]]), rank, block))
+        _, rank, block = heapq.heappop(ready)
+        yield keys[rank], block, slot
+        if block + 1 < blocks[keys[rank]]:
+            heapq.heappush(waiting, ((block + 1) * period // shares[keys[rank]], rank, block + 1))
+        slot += 1
+
+
+def _schedule(spark: SparkSession, shares: dict[int, int], blocks: dict[int, int]) -> DataFrame:
+    """The slots as rows (number, block, slot). One task yields them and holds one block per source."""
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _ in range(batch.num_rows):
+                for rows in batched(pfair_slots(shares, blocks), 50_000):
+                    yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], ["number", "block", "slot"])
+
+    return spark.range(0, 1, 1, 1).mapInArrow(slots, "number long, block long, slot long")
 
 
 def _block_starts(lengths: DataFrame, block_chars: int) -> DataFrame:
@@ -101,26 +120,24 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     lengths = materialize(docs.select("source", key.alias("key"), chars.alias("chars")), "mixing")
     # One row per source comes to the driver.
     found = lengths.groupBy("source").agg(F.sum("chars").alias("chars"), F.count("*").alias("rows")).collect()
+    found.sort(key=lambda row: (row.source is None, row.source or ""))
     sizes = {row.source: row.chars for row in found}
     if weights is None:
         weights = {source: max(1, chars) ** FLATTENING for source, chars in sizes.items()}
     unknown = [source for source in sizes if weights.get(source, 0) <= 0]
     if unknown:
         raise ValueError(f"sources without a positive weight: {sorted(map(str, unknown))[:10]}")
-    present = {source: weights[source] for source in sizes}
-    slots = pfair_period(whole_shares(present, max(PERIOD, 10 * len(present)))) if present else {}
-    period = sum(map(len, slots.values()))
+    shares = whole_shares({number: weights[source] for number, source in enumerate(sizes)}, PERIOD) if sizes else {}
+    # Empty texts at the end of a source can start one block further on.
+    blocks = {number: chars // block_chars + 1 for number, chars in enumerate(sizes.values())}
 
     cells = {row.source: row.chars // block_chars + row.rows // CELL_ROWS + 1 for row in found}
     sources = F.broadcast(spark.createDataFrame([(source, number, cells[source]) for number, source in enumerate(sizes)],
-                                                "mixed_source string, mixed_number int, mixed_cells long"))
+                                                "mixed_source string, mixed_number long, mixed_cells long"))
     same_source = F.col("source").eqNullSafe(F.col("mixed_source"))
     cell = F.pmod("key", "mixed_cells").alias("cell")
     starts = _block_starts(lengths.join(sources, same_source).select(F.col("mixed_number").alias("number"), cell, "key", "chars"), block_chars)
-    periods = spark.createDataFrame([(number, slots[source]) for number, source in enumerate(sizes)], "number int, slots array<int>")
-    share = F.size("slots")
-    slot = F.floor(F.col("block") / share) * period + F.element_at("slots", (F.col("block") % share + 1).cast("int"))
-    placed = starts.join(periods, "number").select("number", "cell", F.struct("first", "block", slot.cast("long").alias("slot")).alias("start"))
+    placed = starts.join(_schedule(spark, shares, blocks), ["number", "block"]).select("number", "cell", F.struct("first", "block", "slot").alias("start"))
     plan = placed.groupBy(F.col("number").alias("mixed_number"), F.col("cell").alias("mixed_cell")).agg(F.array_sort(F.collect_list("start")).alias("mixed_starts"))
     plan = materialize(plan, "mixing")
     # Sent to all tasks, no document moves.

@@ -121,7 +121,10 @@ def test_no_labels_means_nothing_is_toxic(spark):
 def test_no_source_strays_from_its_target_by_a_block():
     shares = mixing.whole_shares({"a": 5.0, "b": 2.9, "c": 0.001, None: 1.2}, 100)
     assert sum(shares.values()) == 100 and min(shares.values()) >= 1
-    slots = mixing.pfair_period(shares)
+    slots = {key: [] for key in shares}
+    for key, block, slot in mixing.pfair_slots(shares, shares):
+        assert block == len(slots[key])
+        slots[key].append(slot)
     assert sorted(slot for own in slots.values() for slot in own) == list(range(100))
     for key, share in shares.items():
         for time in range(101):
@@ -140,6 +143,13 @@ def test_every_row_gets_one_slot(spark):
     assert mixing.mix_sources(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_rounded_weights_do_not_add_up(spark):
+    rows = [(k, "ten chars.", None, "b" if k % 3 else "a", None, None) for k in range(12_000)]
+    weights = {"a": 1.0, "b": 2.0013}
+    for r in mixing.mix_sources(spark.createDataFrame(rows, DOCS), weights, block_chars=10).collect():
+        assert abs(r.block - weights[r.source] / 3.0013 * r.slot) < 1
+
+
 def test_blocks_hold_the_same_number_of_characters(spark):
     rng = random.Random(4)
     rows = [(k, "x" * int(rng.lognormvariate(4, 1)), None, rng.choice(["a", "a", "a", "b", None]), None, None) for k in range(3000)]
