@@ -1,10 +1,11 @@
 """Lines that repeat an earlier line of the corpus, found by an exact set-similarity join.
 
-A line is the set of its lower-cased words. All sets order their words by one
-global rule, rarest first. Two sets with a Jaccard similarity of 0.8 or more then
-share a word among their first few, so only these few are joined. A shared word
-late in one of the lines, or very different lengths, rules a pair out; the rest
-is compared in full. Every step is a Spark SQL expression, join or aggregate.
+A line is the set of its lower-cased words, each held as a 64-bit hash. All sets
+order their words by one global rule, rarest first. Two sets with a Jaccard
+similarity of 0.8 or more then share a word among their first few, so only these
+few are joined. A shared word late in one of the lines, or very different lengths,
+rules a pair out; the rest is compared in full. Every step is a Spark SQL
+expression, join or aggregate.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ COUNT_CELLS = 1 << 18
 SETTLING_WORDS = 6
 _BLOCK = 4096
 _LEVELS = 128
+#: Words are ordered by their level and then by so many bits of their hash.
+_ORDER_BITS = 56
 
 
 def _rarity_table(lines: DataFrame) -> bytes:
@@ -46,12 +49,12 @@ def _distinct_sets(lines: DataFrame) -> DataFrame:
     table = F.lit(_rarity_table(lines))
 
     def level(word: Column) -> Column:
-        return F.ascii(F.substring(table, F.pmod(word, F.lit(COUNT_CELLS)) + 1, F.lit(1)).cast("string"))
+        return F.ascii(F.substring(table, F.pmod(word, F.lit(COUNT_CELLS)).cast("int") + 1, F.lit(1)).cast("string"))
 
     size = F.size("words")
-    ordered = F.sort_array(F.transform("words", lambda w: level(w).cast("long") * (1 << 32) + w))
+    ordered = F.sort_array(F.transform("words", lambda w: level(w).cast("long") * (1 << _ORDER_BITS) + w.bitwiseAND(F.lit((1 << _ORDER_BITS) - 1))))
     needed = size - F.expr(f"(size(words) * {MIN_PERCENT} + 99) div 100").cast("int") + 1
-    signature = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w)))
+    signature = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
     place = F.struct("doc_id", "row", "line").alias("place")
     details = F.struct(place, size.alias("size"), signature.alias("signature"), F.slice(ordered, F.lit(1), needed).alias("first"))
     sets = lines.groupBy("set_id").agg(F.min(details).alias("set")).select("set_id", "set.*")
@@ -62,7 +65,7 @@ def _first_words(sets: DataFrame) -> DataFrame:
     """A row (word, nth, set) for each of the first words. Those of a single line lead to no other and are left out."""
     # Below four words only equal sets are similar enough.
     words = sets.filter("size >= 4").select(F.struct("at", "size", "signature", "open").alias("set"), F.posexplode("first").alias("nth", "word"))
-    return words.filter(F.col("word") >= 1 << 31)
+    return words.filter(F.col("word") >= 1 << _ORDER_BITS)
 
 
 def _may_be_similar(a: str, b: str) -> Column:
@@ -126,7 +129,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
     words = F.array_remove(F.split(F.lower("text"), r"\s+"), "")
-    hashes = F.sort_array(F.array_distinct(F.transform(words, lambda w: F.hash(w))))
+    hashes = F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
     lines = lines.select("row", "doc_id", "line", hashes.alias("words"))
     lines = materialize(lines.select("*", F.xxhash64("words").alias("set_id")), "line-duplicates")
 

@@ -254,3 +254,11 @@ def test_repeated_lines_equal_comparing_all_lines(spark):
     got = {r.doc_id: r.repeated for r in line_duplicates.repeated_lines(documents(spark, list(enumerate(texts))).repartition(3)).collect()}
     assert got == want
     assert len(line_duplicates.repeated_lines(documents(spark, ODD)).collect()) == len(ODD)
+
+
+def test_words_with_equal_short_hashes_differ(spark):
+    # Made-up ids; the two of each pair have the same 32-bit hash.
+    pairs = [("id1033119", "id1232433"), ("id1175178", "id1364897"), ("id1039671", "id1160498")]
+    assert spark.createDataFrame(pairs, "a string, b string").filter(F.hash("a") == F.hash("b")).count() == 3
+    rows = [(k, f"{a}\n{b}\nsee the page of {a}\nsee the page of {b}\n{a}") for k, (a, b) in enumerate(pairs)]
+    assert [r.repeated for r in line_duplicates.repeated_lines(documents(spark, rows)).collect()] == [[4]] * 3
