@@ -177,14 +177,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCU
                     label = int(toxic[first + k] > 0)
                     found[label, np.unique(words.features[a:b])] += 1
                     sizes[label] += 1
-        used = np.flatnonzero(found[1] >= 1)
+        # Clean documents count for all features: another task may have the toxic ones.
+        used = np.flatnonzero(found.any(axis=0))
         yield pa.RecordBatch.from_pydict({
             "feature": pa.array(np.append(used, -1), pa.int64()),
             "in_toxic": pa.array(np.append(found[1][used], sizes[1]), pa.int64()), "in_clean": pa.array(np.append(found[0][used], sizes[0]), pa.int64())})
 
     parts = sample.rdd.getNumPartitions()
-    counts = sample.coalesce(min(parts, 16)).mapInArrow(count, "feature long, in_toxic long, in_clean long").groupBy("feature").agg(F.sum("in_toxic"), F.sum("in_clean"))
-    table = np.array([tuple(row) for row in counts.collect()], dtype=np.int64).reshape(-1, 3)
+    counts = sample.coalesce(min(parts, 16)).mapInArrow(count, "feature long, in_toxic long, in_clean long").groupBy("feature").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
+    table = np.array([tuple(row) for row in counts.filter("feature < 0 OR in_toxic > 0").collect()], dtype=np.int64).reshape(-1, 3)
     whole = table[table[:, 0] < 0].sum(axis=0)
     table = table[table[:, 0] >= 0]
     marked = np.zeros(FEATURES, dtype=bool)

@@ -110,6 +110,21 @@ def test_toxic_words_are_tagged_and_dropped(spark):
     assert 900 not in ids(toxicity.drop_toxic(fresh, model)) and len(ids(toxicity.drop_toxic(fresh, model))) == 1 + len(ODD)
 
 
+def test_words_common_in_clean_documents_of_other_tasks_are_not_toxic(spark):
+    """The slur is an invented word. All toxic documents are in the first of ten partitions."""
+    rows = [(k, f"people said zorkface here{k}." if k < 40 else f"people said hello here{k}.") for k in range(400)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize([(k, text, "en", None, None, None) for k, text in rows], 10), DOCS)
+    # A small limit, so that each of the small files is read in a task of its own.
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        model = toxicity.train_toxicity(docs, spark.createDataFrame([(k, int(k < 40)) for k, _ in rows], "doc_id long, toxic int"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    found = toxicity.toxicity(documents(spark, [(900, "people said zorkface here5.")]), model).first()
+    assert [(s.start, s.end) for s in found.spans] == [(12, 20)]
+
+
 def test_no_labels_means_nothing_is_toxic(spark):
     docs = documents(spark, ODD)
     model = toxicity.train_toxicity(docs, spark.createDataFrame([(1, None)], "doc_id long, toxic int"))
