@@ -48,6 +48,7 @@ def build_bar_index(
     bar: Column,
     block_width: int,
     bucket_width: int,
+    reach: int,
 ) -> BarIndex:
     """Index ``bars`` for as-of lookups.
 
@@ -55,7 +56,9 @@ def build_bar_index(
     struct of the values to return. Bars sharing a key and position collapse
     to the smallest ``bar`` struct, which is how ties at one position are
     broken. ``block_width`` sizes the window partitions that link bars;
-    ``bucket_width`` sizes the probe join grid. Both are in ``pos`` units.
+    ``bucket_width`` sizes the probe join grid. Both are in ``pos`` units, as is
+    ``reach``: probes farther than that behind a bar need not find it, so a long
+    gap between two bars makes no more intervals than a short one.
     """
     b = bars.select(F.col(key), pos.alias("_pos"), bar.alias("_bar"))
     # Straight from the bars, combined before the shuffle: callers size-check
@@ -88,7 +91,7 @@ def build_bar_index(
     w = F.lit(bucket_width)
     intervals = linked.withColumn(
         "_bucket",
-        F.explode(F.sequence(F.floor(F.col("_pos") / w), F.floor((F.col("_next_pos") - 1) / w))),
+        F.explode(F.sequence(F.floor(F.col("_pos") / w), F.floor(F.least(F.col("_next_pos") - 1, F.col("_pos") + F.lit(reach)) / w))),
     )
     return BarIndex(intervals=intervals, ends=ends, key=key, bucket_width=bucket_width)
 
@@ -100,7 +103,7 @@ def lookup_prev_next(probes: DataFrame, index: BarIndex, probe_pos: Column) -> D
     their key (join ``index.ends`` on the key, or cross join it when every
     probe meets every key). ``_prev`` is the bar with the greatest position
     <= the probe, ``_next`` the bar with the smallest position >= it; either
-    is null when no such bar exists.
+    is null, or has null fields, when no such bar exists or the one before is out of reach.
     """
     k = index.key
     p = probes.withColumn("_pp", probe_pos).withColumn("_pb", F.floor(F.col("_pp") / F.lit(index.bucket_width)))

@@ -1,10 +1,9 @@
 """Event impact: how each asset's price moved after each news article.
 
 For every article and every asset with bars, the bar nearest to the
-publication time and to each horizon after it is found with the as-of index
-(``pricewake.operators.asof``); the matched closes give returns and a spike
-flag. One plan covers all assets and horizons: horizons are rows of the probe
-table, never separate joins.
+publication time and to each horizon after it is found in one pass
+(``pricewake.operators.paths``); the matched closes give returns and a spike
+flag. Articles of the same second share one match.
 """
 
 from __future__ import annotations
@@ -14,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewake.operators.asof import build_bar_index, lookup_prev_next, nearest_of
-from pricewake.operators.sizing import bounded_broadcast
+from pricewake.operators.paths import match_offsets
 from pricewake.plans.silver import article_keys, commodity_candidates, crypto_candidates
 from pricewake.session import use_utc
 from pricewake.sources.landed import read_landed
@@ -25,10 +23,8 @@ from pricewake.sources.landed import read_landed
 HORIZON_HOURS = (1, 4, 24)
 SPIKE_THRESHOLD = 0.005
 
-# Grid of the as-of index, in seconds: bars are linked inside one-day blocks
-# and probes meet bar intervals on an hourly grid.
-BLOCK_SECONDS = 86_400
-BUCKET_SECONDS = 3_600
+# Articles and bars are matched in blocks of two days.
+BLOCK_SECONDS = 2 * 86_400
 
 IMPACT_COLUMNS = [
     "url", "event_time", "symbol", "asset_time_at_event", "price_at_event",
@@ -61,7 +57,6 @@ def event_impact(
     horizons: Sequence[int] = HORIZON_HOURS,
     threshold: float = SPIKE_THRESHOLD,
     block_seconds: int = BLOCK_SECONDS,
-    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """One row per article (url, event_time) and symbol having any bar.
 
@@ -70,29 +65,15 @@ def event_impact(
     (bars sharing a second collapse to the earliest time, then smallest
     close). Probes past the data take the last bar.
     """
-    index = build_bar_index(
-        bars,
-        "symbol",
-        F.unix_seconds("bar_time"),
-        F.struct("bar_time", "close"),
-        block_seconds,
-        bucket_seconds,
-    )
-    # Every article meets every asset: a cross join against the per-symbol
-    # ends table (one row per symbol), never against bars.
-    offsets = F.array(*[F.lit(0)] + [F.lit(h * 3600) for h in horizons])
-    ends = bounded_broadcast(index.ends)
-    probes = articles.select("url", "event_time").crossJoin(ends).withColumn("_offset", F.explode(offsets))
-    looked = lookup_prev_next(probes, index, F.unix_seconds("event_time") + F.col("_offset"))
-    matched = looked.select("url", "event_time", "symbol", "_offset", nearest_of().alias("_m"))
-
-    def at(off, field):
-        return F.max(F.when(F.col("_offset") == off, F.col(f"_m._bar.{field}")))
-
-    wide = matched.groupBy("url", "event_time", "symbol").agg(
-        at(0, "bar_time").alias("asset_time_at_event"),
-        at(0, "close").alias("price_at_event"),
-        *[at(h * 3600, "close").alias(f"price_{h}h") for h in horizons],
+    placed = bars.select("symbol", F.unix_seconds("bar_time").alias("pos"), F.unix_micros("bar_time").alias("stamp"), F.col("close").alias("value"))
+    keyed = articles.select("url", "event_time", F.unix_seconds("event_time").alias("at"))
+    offsets = [(h * 3600, "nearest") for h in (0, *horizons)]
+    matches = match_offsets(keyed, placed, "symbol", offsets, max(block_seconds, max(horizons) * 3600))
+    wide = keyed.join(matches, "at").select(
+        "url", "event_time", "symbol",
+        F.timestamp_micros(F.col("stamps")[0]).alias("asset_time_at_event"),
+        F.col("values")[0].alias("price_at_event"),
+        *[F.col("values")[i].alias(f"price_{h}h") for i, h in enumerate(horizons, 1)],
     )
     return horizon_returns(wide, horizons, threshold)
 

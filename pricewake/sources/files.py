@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pricewake.session import run_dir
+
 
 def optional_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path``; a missing or empty path gives an empty typed frame.
@@ -22,6 +24,17 @@ def optional_parquet(spark: SparkSession, path: str, schema: T.StructType) -> Da
         raise
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared area and read it back.
+
+    Steps that need the rows several times then read compact files instead of
+    parsing the source again, also after an executor was lost.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", **options: str) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 

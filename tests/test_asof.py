@@ -34,7 +34,7 @@ def test_lookup_matches_brute_force(spark, block, bucket, seed):
     probes = [(k, int(p)) for k in ("a", "b", "c") for p in rng.integers(-50, 500, 40)]
     bdf = spark.createDataFrame(bars, "k string, pos long, v double")
     pdf = spark.createDataFrame(probes, "k string, p long").distinct()
-    index = build_bar_index(bdf, "k", F.col("pos"), F.struct("pos", "v"), block, bucket)
+    index = build_bar_index(bdf, "k", F.col("pos"), F.struct("pos", "v"), block, bucket, reach=1000)
     looked = lookup_prev_next(pdf.join(index.ends, "k"), index, F.col("p"))
     got = {
         (r.k, r.p): (r.prev, r.next, r.near)

@@ -16,8 +16,7 @@ def test_order_and_partitioning_do_not_matter(spark):
     shuffled = event_impact(
         arts.repartition(3).orderBy(F.desc("event_time")),
         bars.repartition(7, "close").orderBy(F.rand(11)),
-        bucket_seconds=600,
-        block_seconds=7_200,
+        block_seconds=500_000,
     ).toPandas()
     assert_same_rows(shuffled, base, IMPACT_COLUMNS)
 

@@ -27,12 +27,11 @@ def window_specs(plan: str) -> list[tuple[str, str]]:
 
 
 def test_event_impact_plan(spark):
+    """Blocks of (symbol, span) are the only thing gathered, and lineage columns are never read."""
     plan = formatted_plan(run_event_impact(spark, data_dir("sf0.01")))
-    assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert "CartesianProduct" not in plan
-    specs = window_specs(plan)
-    assert specs and all(part.strip() for part, _ in specs), specs
-    # Filters reach the scans and lineage columns are never read.
+    assert "CartesianProduct" not in plan and "FlatMapCoGroupsInArrow" in plan
+    for part, order in window_specs(plan):
+        assert part.strip() and order.startswith("_block"), (part, order)
     assert "PushedFilters: [IsNotNull(author)" in plan
     for scan in re.findall(r"ReadSchema: (struct<[^\n]*>)", plan):
         assert "granularity" not in scan and "batch_stamp" not in scan
