@@ -5,7 +5,7 @@ modulo a power of two. The order of paragraphs does not matter, and a paragraph
 is inserted or deleted by adding or subtracting its vector.
 
 The vector has two parts. Four 64-bit lanes are hashed from the paragraph's exact
-bytes and serve equality. 256 lanes of 16 bits hold a signed count for each pair
+bytes and serve equality. 256 lanes of 32 bits hold a signed count for each pair
 of neighbouring words in the paragraph; as most texts share few pairs, the
 product of two such profiles estimates how much two documents have in common.
 """
@@ -30,7 +30,7 @@ _LINE[ord("\n")] = False
 
 
 def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The exact lanes (rows of uint64) and profile lanes (rows of int16) of each text."""
+    """The exact lanes (rows of uint64) and profile lanes (rows of int32) of each text."""
     exact, profile = [], []
     for _, data, borders in text_slices(texts):
         count = len(borders) - 1
@@ -51,9 +51,9 @@ def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pairs = mix(np.where(opens, np.uint64(0), before) * np.uint64(0x9E3779B97F4A7C15) + words)
         lane = owner[line_of] * PROFILE_LANES + (pairs % np.uint64(PROFILE_LANES)).astype(np.int64) if len(words) else np.zeros(0, dtype=np.int64)
         sign = np.where(pairs >> np.uint64(63), 1.0, -1.0)
-        profile.append(np.bincount(lane, sign, count * PROFILE_LANES).astype(np.int64).astype(np.int16).reshape(count, -1))
+        profile.append(np.bincount(lane, sign, count * PROFILE_LANES).astype(np.int32).reshape(count, -1))
     if not exact:
-        return np.zeros((0, EXACT_LANES), dtype=np.uint64), np.zeros((0, PROFILE_LANES), dtype=np.int16)
+        return np.zeros((0, EXACT_LANES), dtype=np.uint64), np.zeros((0, PROFILE_LANES), dtype=np.int32)
     return np.concatenate(exact), np.concatenate(profile)
 
 
@@ -64,12 +64,12 @@ def combine(fingerprint: str, other: str, subtract: bool = False) -> str:
 
 
 def _format(exact: np.ndarray, profile: np.ndarray) -> str:
-    return (exact.astype("<u8").tobytes() + profile.astype("<i2").tobytes()).hex()
+    return (exact.astype("<u8").tobytes() + profile.astype("<i4").tobytes()).hex()
 
 
 def _parse(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = bytes.fromhex(fingerprint)
-    return np.frombuffer(raw[:8 * EXACT_LANES], dtype="<u8"), np.frombuffer(raw[8 * EXACT_LANES:], dtype="<i2")
+    return np.frombuffer(raw[:8 * EXACT_LANES], dtype="<u8"), np.frombuffer(raw[8 * EXACT_LANES:], dtype="<i4")
 
 
 def likeness(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewake.llm.tables import id_bucket, map_arrow, read_table
+from pricewake.llm.tables import drawn_share, id_bucket, map_arrow, read_table
 from pricewake.llm.words import text_slices
 
 BUCKETS = 1 << 16
@@ -76,7 +76,7 @@ def train_language_model(docs: DataFrame, size: int = TRAINING_DOCUMENTS) -> Lan
     """
     labelled = docs.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
     share = size / max(size, labelled.count())
-    drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(share * 1_000_000))
+    drawn = labelled.filter(drawn_share("text", share))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}

@@ -39,6 +39,7 @@ BANDS, BAND_ROWS = 64, 5
 PART_SHINGLES, PART_DOCUMENTS = 2_000_000, 4096
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
+_ADDENDS = np.random.Generator(np.random.PCG64(9)).integers(0, 2**32, BANDS * BAND_ROWS, dtype=np.uint32)
 _BAND_WEIGHTS = np.random.Generator(np.random.PCG64(8)).integers(0, 2**63, (BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -52,7 +53,7 @@ def _band_keys(shingles: np.ndarray) -> np.ndarray:
     low = (shingles >> np.uint64(32)).astype(np.uint32)
     smallest = np.full(len(_MULTIPLIERS), 0xFFFFFFFF, dtype=np.uint32)
     for at in range(0, len(low), 256):
-        np.minimum(smallest, (low[at:at + 256, None] * _MULTIPLIERS).min(axis=0), out=smallest)
+        np.minimum(smallest, (low[at:at + 256, None] * _MULTIPLIERS + _ADDENDS).min(axis=0), out=smallest)
     rows = smallest.reshape(BANDS, BAND_ROWS).astype(np.uint64)
     return mix((rows * _BAND_WEIGHTS).sum(axis=1, dtype=np.uint64)).view(np.int64)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +41,12 @@ def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.Re
     return df.mapInArrow(each, schema)
 
 
+def drawn_share(column: str, share: float) -> Column:
+    """Whether a row belongs to a random ``share`` (0 to 1) of all rows, decided by a 64-bit hash of the column."""
+    limit = round(share * 2**64) - 2**63
+    return F.lit(True) if limit >= 2**63 else F.xxhash64(column) < F.lit(limit)
+
+
 def id_bucket(column: str, buckets: int):
     """The bucket of an id: crc32 of its decimal text modulo ``buckets``."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % F.lit(buckets)

@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewake.llm.tables import DOCUMENT_COLUMNS, id_bucket, map_arrow, materialize, read_table
-from pricewake.llm.words import ALPHANUMERIC, LOWER, find_words, hash_ranges, text_slices
+from pricewake.llm.tables import DOCUMENT_COLUMNS, drawn_share, id_bucket, map_arrow, materialize, read_table
+from pricewake.llm.words import ALPHANUMERIC, LOWER, find_words, hash_ranges, mix, text_slices
 
 FEATURES = 1 << 19
 #: Lengths in bytes of the word beginnings that count as features.
@@ -164,7 +164,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCU
     known = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     share = size / max(size, known.count())
     # The draw has about ``size`` rows of two numbers, whatever the corpus.
-    drawn = F.broadcast(known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000)))
+    drawn = F.broadcast(known.filter(drawn_share("doc_id", share)))
     sample = materialize(docs.select("doc_id", "text").filter("text IS NOT NULL").join(drawn, "doc_id").select("text", "toxic"), "toxicity")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +192,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCU
     marked[table[:, 0]] = _telling(table[:, 1], table[:, 2], int(whole[1]), int(whole[2]))
 
     def examples(batch: pa.RecordBatch, model: ToxicityModel | None = None) -> Iterator[pa.RecordBatch]:
-        """Sentences to learn from: toxic ones, and the first of every clean text.
+        """Sentences to learn from: toxic ones, and one of every clean text, drawn by a hash.
 
         With a model, the sentences of clean texts that it finds toxic instead.
         """
@@ -205,8 +205,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCU
             label = toxic[first + text_of]
             hit = marked[words.features].any(axis=1)
             if model is None:
-                opening = np.concatenate(([True], text_of[1:] != text_of[:-1]))
-                chosen = np.where(label, np.logical_or.reduceat(hit, words.first[:-1]), opening)
+                content = mix(np.add.reduceat(words.features[:, 0].astype(np.uint64), words.first[:-1]))
+                drawn_first = np.lexsort((content, text_of))[np.concatenate(([True], text_of[1:] != text_of[:-1]))]
+                chosen = label & np.logical_or.reduceat(hit, words.first[:-1])
+                chosen[drawn_first[~label[drawn_first]]] = True
             else:
                 chosen = ~label & (np.maximum.reduceat(model.marginals(words.features, words.first), words.first[:-1]) > THRESHOLD / 5)
             rows = [(words.first[k], words.first[k + 1], label[k]) for k in np.flatnonzero(chosen)]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from pricewake.llm.components import connected_components
-from pricewake.llm.near_duplicates import find_links, keep_one_per_group, near_duplicates
+from pricewake.llm.near_duplicates import _band_keys, find_links, keep_one_per_group, near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -46,6 +46,12 @@ def made_up_texts():
     return texts + ["", " \t\n", None, "one", "One", "one two", "x" * 50_000, "long " * 20_000]
 
 
+def test_a_shingle_hash_of_zero_does_not_hide_a_link():
+    shingles = np.sort(np.random.default_rng(3).integers(2**33, 2**64, 40, dtype=np.uint64))
+    with_zero = np.concatenate((np.array([5], dtype=np.uint64), shingles))
+    assert (_band_keys(shingles) == _band_keys(with_zero)).any()
+
+
 def test_groups_equal_all_pairs(spark):
     rows = list(enumerate(made_up_texts()))
     docs = spark.createDataFrame([(i, text, None, None, None) for i, text in rows], SCHEMA)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewake.llm import decontamination, fingerprints, language, line_duplicates, mixing, personal_data, toxicity
+from pricewake.llm.tables import drawn_share
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, spans string"
 #: Rows that every operator must take: nulls, empty and repeated rows, odd characters, a long text.
@@ -231,6 +232,13 @@ def test_fingerprints_ignore_the_order_of_paragraphs():
     assert fingerprints.combine(prints[0], prints[4], subtract=True) == prints[3]
 
 
+def test_likeness_of_very_repetitive_texts():
+    texts = ["word " * 100_000, "word " * 50_000 + "other " * 50_000]
+    exact, profile = fingerprints.fingerprints(pa.array(texts))
+    near = fingerprints.likeness((exact[:1], profile[:1]), (exact[1:], profile[1:]))[0]
+    assert abs(near - 2 * 0.5 / (1 + 2 * 0.25)) < 0.01
+
+
 def test_edited_texts_use_the_next_document(spark):
     import hashlib
 
@@ -277,3 +285,10 @@ def test_words_with_equal_short_hashes_differ(spark):
     assert spark.createDataFrame(pairs, "a string, b string").filter(F.hash("a") == F.hash("b")).count() == 3
     rows = [(k, f"{a}\n{b}\nsee the page of {a}\nsee the page of {b}\n{a}") for k, (a, b) in enumerate(pairs)]
     assert [r.repeated for r in line_duplicates.repeated_lines(documents(spark, rows)).collect()] == [[4]] * 3
+
+
+# Drawing rows to learn from
+
+def test_a_tiny_share_of_many_rows_is_still_drawn(spark):
+    assert spark.range(1000).filter(drawn_share("id", 1.0)).count() == 1000
+    assert 0 < spark.range(20_000_000).filter(drawn_share("id", 3e-7)).count() < 30
