@@ -1,71 +1,114 @@
 """Lines that repeat an earlier line of the corpus, found by an exact set-similarity join.
 
-A line is the set of its lower-cased words, each held as a 64-bit hash. All sets
-order their words by one global rule, rarest first. Two sets with a Jaccard
-similarity of 0.8 or more then share a word among their first few, so only these
-few are joined. A shared word late in one of the lines, or very different lengths,
-rules a pair out; the rest is compared in full. Every step is a Spark SQL
-expression, join or aggregate.
+A line is the set of its lower-cased words. All sets order their words by one
+global rule, rarest first. Two sets with a Jaccard similarity of 0.8 or more then
+share a word among their first few, so only these few are joined. A shared word
+late in one of the lines, or very different lengths, rules a pair out; the words
+of the rest are compared in full. Tasks split and order the words in numpy, Spark
+joins and aggregates do everything else.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewake.llm.tables import materialize, read_table
+from pricewake.llm.tables import map_arrow, materialize, read_table
+from pricewake.llm.words import SPACED, find_words, hash_words, mix, text_slices
 
 MIN_PERCENT = 80
-#: Word counts are kept in so many hashed cells, one byte each.
-COUNT_CELLS = 1 << 18
-#: So many of a set's rarest words lead to the earlier sets it is first compared with.
-SETTLING_WORDS = 6
-_BLOCK = 4096
-_LEVELS = 128
-#: Words are ordered by their level and then by so many bits of their hash.
-_ORDER_BITS = 56
-
-
-def _rarity_table(lines: DataFrame) -> bytes:
-    """For each cell of word hashes a byte that grows with the number of lines; 0 for a single one."""
-    cell = F.pmod("word", F.lit(COUNT_CELLS)).alias("cell")
-    cells = lines.select(F.explode("words").alias("word")).groupBy(cell).count()
-    level = F.least(F.round(4 * F.log2("count")), F.lit(_LEVELS - 1)).cast("int")
-    entries = cells.filter(level > 0).select("cell", (F.col("cell") * _LEVELS + level).alias("entry"))
-    table = bytearray(COUNT_CELLS)
-    for row in entries.groupBy(F.expr(f"cell div {_BLOCK}").alias("block")).agg(F.collect_list("entry").alias("entries")).select("entries").collect():
-        for entry in row.entries:
-            table[entry // _LEVELS] = entry % _LEVELS
-    return bytes(table)
+#: Word counts are kept in so many hashed cells, a fixed size whatever the corpus.
+COUNT_CELLS, _CHUNKS = 1 << 20, 16
+#: So many of a set's rarest shared words lead to the earlier sets it is first compared with.
+SETTLING_WORDS = 3
+#: Words are ordered by the level of their count, then by so many bits of their hash.
+#: Two words of equal rank only cause a comparison in vain.
+_ORDER_BITS = 32
+
+
+def _word_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of texts: index of the first, distinct word hashes, their text, and the first word of each text."""
+    for first, data, borders in text_slices(texts):
+        starts, ends, begin = find_words(data, borders, SPACED)
+        words = hash_words(data, starts, ends)
+        owner = np.repeat(np.arange(len(borders) - 1), np.diff(begin))
+        words = words[np.lexsort((words, owner))]
+        new = np.ones(len(words), dtype=bool)
+        new[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
+        words, owner = words[new], owner[new]
+        yield first, words, owner, np.searchsorted(owner, np.arange(len(borders)))
+
+
+def _identify(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Lines with an id of their word set, null if they have no words."""
+    for first, words, _, begin in _word_sets(batch.column("text")):
+        sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mix(words), dtype=np.uint64)))
+        sizes = np.diff(begin)
+        ids = mix(sums[begin[1:]] - sums[begin[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+        rows = batch.slice(first, len(sizes))
+        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ids, mask=sizes == 0)], [*rows.schema.names, "set_id"])
+
+
+def _rarity_levels(lines: DataFrame) -> np.ndarray:
+    """For each cell of word hashes a level that grows with the number of lines; 0 for a single one."""
+    width = COUNT_CELLS // _CHUNKS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNT_CELLS, dtype=np.int64)
+        for batch in batches:
+            for _, words, _, _ in _word_sets(batch.column("text")):
+                total += np.bincount((words % np.uint64(COUNT_CELLS)).astype(np.int64), minlength=COUNT_CELLS)
+        yield pa.RecordBatch.from_pydict({"chunk": pa.array(range(_CHUNKS), pa.int32()), "data": [part.tobytes() for part in total.reshape(_CHUNKS, -1)]})
+
+    def level(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width, dtype=np.int64)
+        for batch in parts:
+            for data in batch.column("data").to_pylist():
+                total += np.frombuffer(data, dtype=np.int64)
+        levels = np.round(4 * np.log2(np.maximum(total, 1))).astype(np.uint8)
+        yield pa.RecordBatch.from_pydict({"chunk": pa.array([key[0].as_py()], pa.int32()), "data": [levels.tobytes()]})
+
+    schema = "chunk int, data binary"
+    levels = lines.select("text").mapInArrow(count, schema).groupBy("chunk").applyInArrow(level, schema).collect()
+    return np.frombuffer(b"".join(bytes(row.data) for row in sorted(levels)), dtype=np.uint8)
 
 
 def _distinct_sets(lines: DataFrame) -> DataFrame:
-    """One row per word set: set_id, its first ``place``, size, signature and the words that similar sets must share one of.
-
-    ``at`` numbers the sets by their first place. The signature has a bit for each
-    of 64 word classes: whether the set holds an odd number of them. Two signatures
-    differ in no more bits than the sets in words.
-    """
-    table = F.lit(_rarity_table(lines))
-
-    def level(word: Column) -> Column:
-        return F.ascii(F.substring(table, F.pmod(word, F.lit(COUNT_CELLS)).cast("int") + 1, F.lit(1)).cast("string"))
-
-    size = F.size("words")
-    ordered = F.sort_array(F.transform("words", lambda w: level(w).cast("long") * (1 << _ORDER_BITS) + w.bitwiseAND(F.lit((1 << _ORDER_BITS) - 1))))
-    needed = size - F.expr(f"(size(words) * {MIN_PERCENT} + 99) div 100").cast("int") + 1
-    signature = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
-    place = F.struct("doc_id", "row", "line").alias("place")
-    details = F.struct(place, size.alias("size"), signature.alias("signature"), F.slice(ordered, F.lit(1), needed).alias("first"))
-    sets = lines.groupBy("set_id").agg(F.min(details).alias("set")).select("set_id", "set.*")
+    """One row per word set: set_id, its first ``place``, and ``at``, which numbers the sets by their first place."""
+    place = F.min(F.struct("doc_id", "row", "line")).alias("place")
+    sets = lines.select("doc_id", "row", "line", "set_id").groupBy("set_id").agg(place)
     return materialize(sets.orderBy("place").withColumn("at", F.monotonically_increasing_id()), "line-duplicates")
 
 
-def _first_words(sets: DataFrame) -> DataFrame:
-    """A row (word, nth, set) for each of the first words. Those of a single line lead to no other and are left out."""
-    # Below four words only equal sets are similar enough.
-    words = sets.filter("size >= 4").select(F.struct("at", "size", "signature", "open").alias("set"), F.posexplode("first").alias("nth", "word"))
-    return words.filter(F.col("word") >= 1 << _ORDER_BITS)
+def _describe_sets(lines: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each set (``at``) its text, size, signature and the words that similar sets must share one of.
+
+    The signature has a bit for each of 64 word classes: whether the set holds an
+    odd number of them. Two signatures differ in no more bits than the sets in words.
+    """
+    levels = lines.sparkSession.sparkContext.broadcast(_rarity_levels(lines))
+
+    def describe(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for first, words, owner, begin in _word_sets(batch.column("text")):
+            sizes = np.diff(begin)
+            rank = levels.value[words % np.uint64(COUNT_CELLS)].astype(np.int64) << _ORDER_BITS
+            rank |= (words >> np.uint64(64 - _ORDER_BITS)).astype(np.int64)
+            rank = rank[np.lexsort((rank, owner))]
+            needed = sizes - (sizes * MIN_PERCENT + 99) // 100 + 1
+            leading = np.arange(len(words)) - begin[owner] < needed[owner]
+            bits = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), begin[:-1])
+            rows = batch.slice(first, len(sizes))
+            yield pa.RecordBatch.from_pydict({
+                "at": rows.column("at"), "text": rows.column("text"), "size": pa.array(sizes, pa.int32()), "signature": pa.array(bits.view(np.int64)),
+                "first": pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(needed))), pa.int32()), pa.array(rank[leading]))})
+
+    places = sets.select("place.row", "place.line", "at")
+    texts = lines.select("row", "line", "text").join(places, ["row", "line"]).select("at", "text")
+    return materialize(map_arrow(texts, describe, "at long, text string, size int, signature long, first array<long>"), "line-duplicates")
 
 
 def _may_be_similar(a: str, b: str) -> Column:
@@ -76,32 +119,42 @@ def _may_be_similar(a: str, b: str) -> Column:
     return lengths & ((100 + MIN_PERCENT) * different <= (100 - MIN_PERCENT) * sizes)
 
 
-def _similar_to_earlier(pairs: DataFrame, sets: DataFrame, lines: DataFrame) -> DataFrame:
+def _similar_to_earlier(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets (``at``) whose full comparison with an earlier one, in pairs (at, earlier), passes the threshold."""
+    def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        near = []
+        for at, left, right in zip(*(batch.column(name).to_pylist() for name in ("at", "left", "right"))):
+            a, b = set(left.split()), set(right.split())
+            if 100 * len(a & b) >= MIN_PERCENT * len(a | b):
+                near.append(at)
+        yield pa.RecordBatch.from_pydict({"at": pa.array(near, pa.int64())})
+
     pairs = materialize(pairs.distinct(), "line-duplicates")
     ids = pairs.select("at").union(pairs.select("earlier")).distinct()
-    ids = materialize(sets.select("at", "set_id").join(ids, "at"), "line-duplicates")
-    words = materialize(lines.select("set_id", "words").join(ids, "set_id").dropDuplicates(["at"]).select("at", "words"), "line-duplicates")
-    both = pairs.join(words.withColumnRenamed("words", "left"), "at")
-    both = both.join(words.select(F.col("at").alias("earlier"), F.col("words").alias("right")), "earlier")
-    shared = F.size(F.array_intersect("left", "right"))
-    near = both.filter(100 * shared >= MIN_PERCENT * (F.size("left") + F.size("right") - shared))
-    return materialize(near.select("at").distinct(), "line-duplicates")
+    texts = materialize(sets.select("at", F.col("text").cast("binary").alias("left")).join(ids, "at", "left_semi"), "line-duplicates")
+    both = pairs.join(texts, "at").join(texts.select(F.col("at").alias("earlier"), F.col("left").alias("right")), "earlier")
+    return materialize(map_arrow(both.select("at", "left", "right"), compare, "at long").distinct(), "line-duplicates")
 
 
-def _repeating_sets(sets: DataFrame, lines: DataFrame) -> DataFrame:
+def _repeating_sets(sets: DataFrame) -> DataFrame:
     """The sets (``at``) that resemble an earlier one.
 
     Each set is first compared with the earliest holder of each of its rarest
     words. That settles nearly all members of large groups, so the join that
     follows, of the sets still open with all earlier ones, does not pair them up.
+    Words of a single line lead to no other and are left out.
     """
-    words = _first_words(sets.withColumn("open", F.lit(True))).filter(F.col("nth") < SETTLING_WORDS)
+    # Below four words only equal sets are similar enough.
+    sets = sets.filter("size >= 4")
+    shared = F.filter("first", lambda word: word >= 1 << _ORDER_BITS)
+    words = sets.select(F.struct("at", "size", "signature").alias("set"), F.explode(F.slice(shared, 1, SETTLING_WORDS)).alias("word"))
     holders = words.groupBy("word").agg(F.min("set").alias("holder"))
     met = words.join(holders, "word").filter((F.col("set.at") > F.col("holder.at")) & _may_be_similar("set", "holder"))
-    settled = _similar_to_earlier(met.select("set.at", F.col("holder.at").alias("earlier")), sets, lines)
+    settled = _similar_to_earlier(met.select("set.at", F.col("holder.at").alias("earlier")), sets)
 
-    words = _first_words(sets.join(settled.withColumn("settled", F.lit(True)), "at", "left").withColumn("open", F.col("settled").isNull()))
+    state = sets.drop("text").join(settled.withColumn("settled", F.lit(True)), "at", "left").withColumn("open", F.col("settled").isNull())
+    words = state.select(F.struct("at", "size", "signature", "open").alias("set"), F.posexplode("first").alias("nth", "word"))
+    words = words.filter(F.col("word") >= 1 << _ORDER_BITS)
     total = 100 + MIN_PERCENT
     # The smaller set of a pair shares one of even fewer first words.
     fewer = F.expr(f"set.size - (2 * {MIN_PERCENT} * set.size + {total - 1}) div {total} + 1")
@@ -112,7 +165,7 @@ def _repeating_sets(sets: DataFrame, lines: DataFrame) -> DataFrame:
     room = total * left >= MIN_PERCENT * (F.col("a.size") + F.col("b.size"))
     later_is_open = F.when(F.col("a.at") > F.col("b.at"), F.col("a.open")).otherwise(F.col("b.open"))
     met = a.join(b, "word").filter(smaller & later_is_open & room & _may_be_similar("a", "b"))
-    found = _similar_to_earlier(met.select(F.greatest("a.at", "b.at").alias("at"), F.least("a.at", "b.at").alias("earlier")), sets, lines)
+    found = _similar_to_earlier(met.select(F.greatest("a.at", "b.at").alias("at"), F.least("a.at", "b.at").alias("earlier")), sets)
     return settled.union(found)
 
 
@@ -126,22 +179,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     null text is one empty line. Null doc_ids come first, and of rows that share a
     doc_id one comes first as a whole.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.lower(F.coalesce("text", F.lit(""))).alias("text"))
     lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
-    words = F.array_remove(F.split(F.lower("text"), r"\s+"), "")
-    hashes = F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
-    lines = lines.select("row", "doc_id", "line", hashes.alias("words"))
-    lines = materialize(lines.select("*", F.xxhash64("words").alias("set_id")), "line-duplicates")
+    lines = materialize(map_arrow(lines, _identify, "row long, doc_id long, line int, text string, set_id long"), "line-duplicates")
 
-    filled = lines.filter(F.size("words") > 0)
+    filled = lines.filter("set_id IS NOT NULL")
     sets = _distinct_sets(filled)
-    repeating = _repeating_sets(sets, filled).withColumn("repeating", F.lit(True))
-    first = sets.select("set_id", "at", "place").join(repeating, "at", "left")
-    place = F.struct("doc_id", "row", "line")
-    marked = filled.select("row", "doc_id", "line", "set_id").join(first, "set_id").filter(F.col("repeating").isNotNull() | (place > F.col("place")))
-    found = marked.groupBy("row").agg(F.array_sort(F.collect_list("line")).alias("repeated"))
-    counts = lines.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("n_lines"))
-    return counts.join(found, "row", "left").select("doc_id", "n_lines", F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))
+    repeating = _repeating_sets(_describe_sets(filled, sets)).withColumn("repeating", F.lit(True))
+    first = sets.join(repeating, "at", "left").select("set_id", "place", "repeating")
+    marked = lines.select("row", "doc_id", "line", "set_id").join(first, "set_id", "left")
+    repeats = F.col("repeating") | (F.struct("doc_id", "row", "line") > F.col("place"))
+    found = marked.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("n_lines"), F.array_sort(F.collect_list(F.when(repeats, F.col("line")))).alias("repeated"))
+    return found.select("doc_id", "n_lines", "repeated")
 
 
 def without_lines(text: Column, repeated: Column) -> Column:
