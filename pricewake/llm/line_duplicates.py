@@ -53,14 +53,15 @@ def _identify(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ids, mask=sizes == 0)], [*rows.schema.names, "set_id"])
 
 
-def _rarity_levels(lines: DataFrame) -> np.ndarray:
-    """For each cell of word hashes a level that grows with the number of lines; 0 for a single one."""
+def _rarity_levels(texts: DataFrame) -> np.ndarray:
+    """For each cell of word hashes a level that grows with the number of words in it; 0 for a single one."""
     width = COUNT_CELLS // _CHUNKS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNT_CELLS, dtype=np.int64)
         for batch in batches:
-            for _, words, _, _ in _word_sets(batch.column("text")):
+            for _, data, borders in text_slices(batch.column("text")):
+                words = hash_words(data, *find_words(data, borders, SPACED)[:2])
                 total += np.bincount((words % np.uint64(COUNT_CELLS)).astype(np.int64), minlength=COUNT_CELLS)
         yield pa.RecordBatch.from_pydict({"chunk": pa.array(range(_CHUNKS), pa.int32()), "data": [part.tobytes() for part in total.reshape(_CHUNKS, -1)]})
 
@@ -73,7 +74,7 @@ def _rarity_levels(lines: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"chunk": pa.array([key[0].as_py()], pa.int32()), "data": [levels.tobytes()]})
 
     schema = "chunk int, data binary"
-    levels = lines.select("text").mapInArrow(count, schema).groupBy("chunk").applyInArrow(level, schema).collect()
+    levels = texts.select("text").mapInArrow(count, schema).groupBy("chunk").applyInArrow(level, schema).collect()
     return np.frombuffer(b"".join(bytes(row.data) for row in sorted(levels)), dtype=np.uint8)
 
 
@@ -84,18 +85,18 @@ def _distinct_sets(lines: DataFrame) -> DataFrame:
     return materialize(sets.orderBy("place").withColumn("at", F.monotonically_increasing_id()), "line-duplicates")
 
 
-def _describe_sets(lines: DataFrame, sets: DataFrame) -> DataFrame:
+def _describe_sets(lines: DataFrame, sets: DataFrame, levels: np.ndarray) -> DataFrame:
     """For each set (``at``) its text, size, signature and the words that similar sets must share one of.
 
     The signature has a bit for each of 64 word classes: whether the set holds an
     odd number of them. Two signatures differ in no more bits than the sets in words.
     """
-    levels = lines.sparkSession.sparkContext.broadcast(_rarity_levels(lines))
+    shared = lines.sparkSession.sparkContext.broadcast(levels)
 
     def describe(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for first, words, owner, begin in _word_sets(batch.column("text")):
             sizes = np.diff(begin)
-            rank = levels.value[words % np.uint64(COUNT_CELLS)].astype(np.int64) << _ORDER_BITS
+            rank = shared.value[words % np.uint64(COUNT_CELLS)].astype(np.int64) << _ORDER_BITS
             rank |= (words >> np.uint64(64 - _ORDER_BITS)).astype(np.int64)
             rank = rank[np.lexsort((rank, owner))]
             needed = sizes - (sizes * MIN_PERCENT + 99) // 100 + 1
@@ -106,9 +107,13 @@ def _describe_sets(lines: DataFrame, sets: DataFrame) -> DataFrame:
                 "at": rows.column("at"), "text": rows.column("text"), "size": pa.array(sizes, pa.int32()), "signature": pa.array(bits.view(np.int64)),
                 "first": pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(needed))), pa.int32()), pa.array(rank[leading]))})
 
-    places = sets.select("place.row", "place.line", "at")
-    texts = lines.select("row", "line", "text").join(places, ["row", "line"]).select("at", "text")
-    return materialize(map_arrow(texts, describe, "at long, text string, size int, signature long, first array<long>"), "line-duplicates")
+    # Rows are known by their content here, as the texts are read again. Repeated
+    # rows of a document may bring a set's text twice, which changes no result.
+    document = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("document")
+    places = sets.select("set_id", "place.*", "at").select("set_id", document, "line", "at")
+    texts = lines.select("set_id", document, "line", "text").join(places, ["set_id", "document", "line"]).select("at", "text")
+    described = map_arrow(texts, describe, "at long, text string, size int, signature long, first array<long>")
+    return materialize(described, "line-duplicates", "zstd")
 
 
 def _may_be_similar(a: str, b: str) -> Column:
@@ -131,7 +136,7 @@ def _similar_to_earlier(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     pairs = materialize(pairs.distinct(), "line-duplicates")
     ids = pairs.select("at").union(pairs.select("earlier")).distinct()
-    texts = materialize(sets.select("at", F.col("text").cast("binary").alias("left")).join(ids, "at", "left_semi"), "line-duplicates")
+    texts = materialize(sets.select("at", F.col("text").cast("binary").alias("left")).join(ids, "at", "left_semi").dropDuplicates(["at"]), "line-duplicates", "zstd")
     both = pairs.join(texts, "at").join(texts.select(F.col("at").alias("earlier"), F.col("left").alias("right")), "earlier")
     return materialize(map_arrow(both.select("at", "left", "right"), compare, "at long").distinct(), "line-duplicates")
 
@@ -181,11 +186,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.lower(F.coalesce("text", F.lit(""))).alias("text"))
     lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
-    lines = materialize(map_arrow(lines, _identify, "row long, doc_id long, line int, text string, set_id long"), "line-duplicates")
+    texts = map_arrow(lines, _identify, "row long, doc_id long, line int, text string, set_id long")
+    lines = materialize(texts.select("row", "doc_id", "line", "set_id"), "line-duplicates")
 
-    filled = lines.filter("set_id IS NOT NULL")
-    sets = _distinct_sets(filled)
-    repeating = _repeating_sets(_describe_sets(filled, sets)).withColumn("repeating", F.lit(True))
+    sets = _distinct_sets(lines.filter("set_id IS NOT NULL"))
+    repeating = _repeating_sets(_describe_sets(texts, sets, _rarity_levels(rows))).withColumn("repeating", F.lit(True))
     first = sets.join(repeating, "at", "left").select("set_id", "place", "repeating")
     marked = lines.select("row", "doc_id", "line", "set_id").join(first, "set_id", "left")
     repeats = F.col("repeating") | (F.struct("doc_id", "row", "line") > F.col("place"))
