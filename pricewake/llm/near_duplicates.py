@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewake.llm.components import connected_components
@@ -58,16 +58,46 @@ def _band_keys(shingles: np.ndarray) -> np.ndarray:
     return mix((rows * _BAND_WEIGHTS).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
+def _thin_bands(classes: np.ndarray, keys: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Leave each band key to the smallest class of the batch that has it.
+
+    The other classes with that key link to this one instead, so however
+    many documents share a band, each batch passes it on once. Returns two lists
+    per row, band keys and linked classes; later copies of a class have neither.
+    """
+    rows = np.unique(classes, return_index=True)[1]
+    owner, flat = np.repeat(rows, keys.shape[1]), keys[rows].ravel()
+    _, first, place = np.unique(flat, return_index=True, return_inverse=True)
+    centre = owner[first][place]
+    own = centre == owner
+    pairs = np.unique(np.column_stack((owner[~own], centre[~own])), axis=0)
+
+    def lists(holders: np.ndarray, values: np.ndarray) -> pa.Array:
+        order = np.argsort(holders, kind="stable")
+        ends = np.cumsum(np.bincount(holders, minlength=len(classes)))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(values[order], pa.int64()))
+
+    return lists(owner[own], flat[own]), lists(pairs[:, 0], classes[pairs[:, 1]])
+
+
 def _sign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for first, data, borders in text_slices(batch.column("text")):
-        sets = shingle_sets(LOWER[data], borders, SPACED, SHINGLE_WORDS)
-        keys = [_band_keys(s) if len(s) else None for s in sets]
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id").slice(first, len(sets)),
-            "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-            "class_id": pa.array([_class_id(s) for s in sets], pa.int64()),
-            "bands": pa.array(keys, pa.list_(pa.int64())),
-        })
+    sizes, classes, keys = [], [], []
+    for _, data, borders in text_slices(batch.column("text")):
+        for shingles in shingle_sets(LOWER[data], borders, SPACED, SHINGLE_WORDS):
+            sizes.append(len(shingles))
+            classes.append(_class_id(shingles))
+            if len(shingles):
+                keys.append(_band_keys(shingles))
+    full = np.flatnonzero(sizes)
+    bands, links = _thin_bands(np.array(classes, dtype=np.int64)[full], np.array(keys, dtype=np.int64).reshape(-1, BANDS))
+    # Documents without shingles take part in no band.
+    place = np.full(len(sizes), -1)
+    place[full] = np.arange(len(full))
+    at = pa.array(place, pa.int64(), mask=place < 0)
+    yield pa.RecordBatch.from_pydict({
+        "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()), "class_id": pa.array(classes, pa.int64()),
+        "bands": bands.take(at), "links": links.take(at),
+    })
 
 
 def _shingle_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -157,17 +187,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linked with nothing. Repeated rows stay; rows without doc_id keep a null id.
     """
     signed = materialize(map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), _sign,
-                                   "doc_id long, n_shingles long, class_id long, bands array<long>"), "near-duplicates")
+                                   "doc_id long, n_shingles long, class_id long, bands array<long>, links array<long>"), "near-duplicates")
     full = signed.filter("n_shingles > 0")
     classes = materialize(full.groupBy("class_id").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles")), "near-duplicates")
 
     postings = full.select("class_id", F.explode("bands").alias("band"))
-    centres = postings.groupBy("band").agg(F.min("class_id").alias("a"), F.max("class_id").alias("last")).filter("a != last")
-    islands = connected_components(postings.join(centres.select("band", "a"), "band").select("a", F.col("class_id").alias("b")))
+    centred = postings.select("class_id", F.min("class_id").over(Window.partitionBy("band")).alias("centre")).filter("centre != class_id")
+    near = centred.unionAll(full.select("class_id", F.explode("links")))
+    islands = connected_components(near.toDF("a", "b"))
     members = islands.select(F.col("node").alias("class_id"), F.col("label").alias("island")).join(classes, "class_id")
     members = materialize(members, "near-duplicates")
     sizes = members.groupBy("island").agg(F.ceil(F.greatest(F.sum("n_shingles") / PART_SHINGLES, F.count("*") / PART_DOCUMENTS)).cast("int").alias("parts"))
-    wanted = members.join(sizes, "island").select(F.col("first_id").alias("doc_id"), "class_id", "island", "parts")
+    # Stored, so that Spark knows its size before it decides whether to move the texts.
+    wanted = materialize(members.join(sizes, "island").select(F.col("first_id").alias("doc_id"), "class_id", "island", "parts"), "near-duplicates")
 
     # The smallest document of each class brings its shingles to the join.
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("class_id", "island", "parts", "text")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from pricewake.llm.components import connected_components
-from pricewake.llm.near_duplicates import _band_keys, find_links, keep_one_per_group, near_duplicates
+from pricewake.llm.near_duplicates import _band_keys, _thin_bands, find_links, keep_one_per_group, near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -52,6 +52,14 @@ def test_a_shingle_hash_of_zero_does_not_hide_a_link():
     assert (_band_keys(shingles) == _band_keys(with_zero)).any()
 
 
+def test_a_batch_passes_each_band_on_once():
+    classes = np.array([70, 50, 70, 60, 40])
+    keys = np.array([[1, 2], [1, 3], [1, 2], [4, 3], [5, 6]])
+    bands, links = _thin_bands(classes, keys)
+    assert bands.to_pylist() == [[2], [1, 3], [], [4], [5, 6]]
+    assert links.to_pylist() == [[50], [], [], [50], []]
+
+
 def test_groups_equal_all_pairs(spark):
     rows = list(enumerate(made_up_texts()))
     docs = spark.createDataFrame([(i, text, None, None, None) for i, text in rows], SCHEMA)
