@@ -111,7 +111,7 @@ def run_news_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 # Independent DuckDB statements of these queries (continue CLEANED_ROWS_SQL +
 # SILVER_TABLES_CTE_SQL).
-TOPIC_FILTER_SQL = r"""
+TOPICS_CTE_SQL = r"""
 , terms(topic_group, term) AS (VALUES
   ('crypto', 'بيتكوين'), ('crypto', 'العملات الرقمية'), ('crypto', 'سوق العملات الرقمية'),
   ('gold', 'الذهب'), ('gold', 'أسعار الذهب'), ('gold', 'المعادن الثمينة'),
@@ -119,13 +119,17 @@ TOPIC_FILTER_SQL = r"""
   ('middle_east', 'الشرق الأوسط'), ('middle_east', 'حرب غزة'), ('middle_east', 'صراع إيران إسرائيل'), ('middle_east', 'توترات جيوسياسية'),
   ('monetary', 'التضخم'), ('monetary', 'أسعار الفائدة'), ('monetary', 'البنك المركزي'), ('monetary', 'الاحتياطي الفيدرالي'),
   ('leaders_china', 'نتنياهو'), ('leaders_china', 'ترامب'), ('leaders_china', 'بايدن'), ('leaders_china', 'بوتين'), ('leaders_china', 'اقتصاد الصين'),
-  ('conflict', 'عقوبات'), ('conflict', 'نزاع عسكري'), ('conflict', 'تصعيد الحرب'), ('conflict', 'أزمة عالمية'))
-SELECT DISTINCT s.url, s.publishedAt, s.event_time, t.topic_group
-FROM silver_news s JOIN terms t
-  ON contains(lower(coalesce(s.title, '')), lower(t.term)) OR contains(lower(coalesce(s.description, '')), lower(t.term))
-WHERE s.language = 'ar'
+  ('conflict', 'عقوبات'), ('conflict', 'نزاع عسكري'), ('conflict', 'تصعيد الحرب'), ('conflict', 'أزمة عالمية')),
+tagged AS (
+  SELECT DISTINCT s.url, s.publishedAt, s.event_time, t.topic_group
+  FROM silver_news s JOIN terms t
+    ON contains(lower(coalesce(s.title, '')), lower(t.term)) OR contains(lower(coalesce(s.description, '')), lower(t.term))
+  WHERE s.language = 'ar'
+)
 """
 
+TOPIC_FILTER_SQL = TOPICS_CTE_SQL + "SELECT * FROM tagged"
+
 LATEST_ARTICLES_SQL = r"""
 SELECT * FROM (
   SELECT row_number() OVER (ORDER BY event_time DESC, url) AS position, url, event_time AS published_time, title
