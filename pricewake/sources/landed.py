@@ -50,6 +50,8 @@ FEED_CURSORS = _schema(("source_name", _S), ("cursor", _S), ("saved_at", _TS))
 
 FEATURED_ARTICLES = _schema(("position", T.IntegerType()), ("url", _S), ("added_at", _TS))
 
+SENTIMENT_TERMS = _schema(("term", _S), ("weight", T.IntegerType()))
+
 SCHEMAS = {
     "crypto_klines": CRYPTO_KLINES,
     "commodity_bars": COMMODITY_BARS,
@@ -59,6 +61,7 @@ SCHEMAS = {
     "task_log": TASK_LOG,
     "feed_cursors": FEED_CURSORS,
     "featured_articles": FEATURED_ARTICLES,
+    "sentiment_terms": SENTIMENT_TERMS,
 }
 
 
