@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricewake.session import run_dir
+from pricewake.session import run_dir, shuffles_freed
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -23,11 +23,13 @@ def materialize(df: DataFrame, purpose: str, compression: str = "snappy") -> Dat
     """Write a frame under the cluster's shared folder and read it back.
 
     Cuts the lineage: later steps reread the files instead of recomputing, and
-    a lost executor costs only its running tasks.
+    a lost executor costs only its running tasks. The shuffles that led to the
+    frame are freed at once.
     """
     spark = df.sparkSession
     path = run_dir(spark, purpose)
-    df.write.parquet(path, compression=compression)
+    with shuffles_freed(spark):
+        df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
