@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewake.llm.components import connected_components
-from pricewake.llm.tables import DOCUMENT_COLUMNS, map_arrow, materialize, read_table
+from pricewake.llm.tables import DOCUMENT_COLUMNS, map_arrow, materialize, mostly_among, read_table
 from pricewake.llm.words import LOWER, SPACED, mix, shingle_sets, text_slices
 
 SHINGLE_WORDS = 5
@@ -201,8 +201,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Stored, so that Spark knows its size before it decides whether to move the texts.
     wanted = materialize(members.join(sizes, "island").select(F.col("first_id").alias("doc_id"), "class_id", "island", "parts"), "near-duplicates")
 
-    # The smallest document of each class brings its shingles to the join.
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("class_id", "island", "parts", "text")
+    # The smallest document of each class brings its shingles to the join. Other texts stay where they are.
+    texts = mostly_among(docs.select(F.col("doc_id").cast("long"), "text"), wanted, "doc_id").join(wanted, "doc_id").select("class_id", "island", "parts", "text")
     sets = map_arrow(texts, _shingle_rows, "island long, parts int, class_id long, shingles binary")
     part = F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from pricewake.session import run_dir, shuffles_freed
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Bits of one bitmap of Spark's, and of all bitmaps that are sent to the tasks.
+_BITMAP_BITS, _MOST_BITS = 1 << 15, 1 << 27
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,6 +45,23 @@ def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.Re
     return df.mapInArrow(each, schema)
 
 
+def mostly_among(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``df`` without most of the rows whose ``key`` is not in ``wanted``; no row moves.
+
+    All tasks get a bitmap of the hashed keys, of 4 to 8 bytes per row of ``wanted`` and
+    16 MB at most. Every wanted row stays, and at least 97% of the others go as long as
+    ``wanted`` has up to 4 million rows. Put before a join, it keeps long rows
+    that find no partner out of the shuffle.
+    """
+    size = min(_MOST_BITS, max(_BITMAP_BITS, 1 << (32 * wanted.count()).bit_length()))
+    bit = F.pmod(F.xxhash64(key), F.lit(size))
+    number, place = F.floor(bit / _BITMAP_BITS), bit % _BITMAP_BITS
+    bitmaps = wanted.select(number.alias("_number"), place.alias("_place")).groupBy("_number").agg(F.bitmap_construct_agg("_place").alias("_bitmap"))
+    byte = F.conv(F.hex(F.substring("_bitmap", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = df.join(F.broadcast(bitmaps), number == F.col("_number")).filter(F.getbit(byte, (place % 8).cast("int")) == 1)
+    return found.select(*df.columns)
+
+
 def drawn_share(column: str, share: float) -> Column:
     """Whether a row belongs to a random ``share`` (0 to 1) of all rows, decided by a 64-bit hash of the column."""
     limit = round(share * 2**64) - 2**63
