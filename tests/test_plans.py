@@ -1,10 +1,12 @@
 """Physical-plan properties that matter at scale."""
 
 import contextlib
+import datetime as dt
 import io
 import re
 
 from helpers import data_dir
+from pricewake.plans.analytics import abnormal_moves
 from pricewake.plans.bars import run_rolling_volatility
 from pricewake.plans.impact import run_event_impact
 
@@ -45,3 +47,19 @@ def test_rolling_volatility_windows_are_blocked(spark):
     assert any("_blk" in part for part, _ in specs)
     for part, order in specs:
         assert "_blk" in part or order.startswith("_blk"), (part, order)
+
+
+def test_abnormal_moves_compute_each_fact_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    start = dt.datetime(2025, 2, 3, tzinfo=dt.timezone.utc)
+    rows = [(f"u{i}", start + dt.timedelta(hours=6 * i), "X", r, r, r) for i, r in enumerate([0.01, 0.02, None, 0.01, 0.02] * 8 + [0.5])]
+    schema = "url string, event_time timestamp, symbol string, return_1h double, return_4h double, return_24h double"
+    found = abnormal_moves(spark.createDataFrame(rows, schema).mapInArrow(count, schema)).collect()
+    assert {(row.url, row.horizon, row.baseline_n) for row in found} == {("u40", "1h", 32), ("u40", "4h", 32), ("u40", "24h", 30)}
+    assert computed.value == len(rows)
